@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the run-log jobs in :mod:`gridlens.plans.run_logs`."""
 
 
-def _flag(col: str) -> str:
+def flag_sql(col: str) -> str:
     """Truth/flag coercion: true/t/yes/y 1, false/f/no/n 0, else a number truncated toward zero, else 0."""
     t = f"lower(trim({col}))"
     num = (
@@ -19,9 +19,9 @@ TYPED_RUN_LOG = f"""
     SELECT source_file AS file, line_no,
            arg_min(run_id, line_no) OVER (PARTITION BY source_file) AS file_run_id,
            run_id, stream_id, node_id, TRY_CAST(NULLIF(trim(payload_ts), '') AS TIMESTAMPTZ) AS reading_ts,
-           {_flag("gt_anomaly")} AS gt_anomaly, anomaly_type,
-           {_flag("is_anom_rf")} AS is_anom_rf, {_flag("is_anom_lstm")} AS is_anom_lstm,
-           {_flag("is_anom_svm")} AS is_anom_svm, {_flag("is_anom_xgb")} AS is_anom_xgb,
+           {flag_sql("gt_anomaly")} AS gt_anomaly, anomaly_type,
+           {flag_sql("is_anom_rf")} AS is_anom_rf, {flag_sql("is_anom_lstm")} AS is_anom_lstm,
+           {flag_sql("is_anom_svm")} AS is_anom_svm, {flag_sql("is_anom_xgb")} AS is_anom_xgb,
            CAST(ensemble_3of4 AS INTEGER) AS ensemble_3of4
     FROM run_log)"""
 
