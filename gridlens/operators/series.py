@@ -95,3 +95,42 @@ def trailing_stats(
         else:
             raise ValueError(f"unknown statistic {kind!r}")
     return counted.withColumns(cols).drop(nn)
+
+
+def ordered_lag(
+    df: DataFrame,
+    value: str,
+    order: str,
+    block_width: int = 1_000_000,
+    name: str = "prev",
+) -> DataFrame:
+    """The previous row's ``value`` in the global order of a unique numeric key.
+
+    A plain ``lag`` over a window with no partition runs in one task.  Here
+    rows are cut into key blocks of ``block_width``; the lag is taken within
+    each block, and a block's first row takes the last value of the nearest
+    earlier block from a table with one row per block.  Adds ``name`` (null on
+    the very first row, or where the previous row's value is null) and
+    ``has_<name>`` (false only on the very first row).
+    """
+    block = F.floor(F.col(order) / F.lit(block_width)).cast("long")
+    w = Window.partitionBy("__blk").orderBy(order)
+    inner = (
+        df.withColumn("__blk", block)
+        .withColumn("__prev", F.lag(value, 1).over(w))
+        .withColumn("__first_in_block", F.lag(F.lit(1), 1).over(w).isNull())
+    )
+    lasts = inner.groupBy("__blk").agg(F.max_by(F.col(value), F.col(order)).alias("__last"))
+    # One row per block: the carried value is the last value of the previous non-empty block.
+    carry = lasts.select(
+        "__blk",
+        F.lag("__last", 1).over(Window.orderBy("__blk")).alias("__carry"),
+        F.lag(F.lit(1), 1).over(Window.orderBy("__blk")).isNotNull().alias("__has_carry"),
+    )
+    joined = inner.join(carry, on="__blk", how="left")
+    return joined.withColumns(
+        {
+            name: F.when(F.col("__first_in_block"), F.col("__carry")).otherwise(F.col("__prev")),
+            f"has_{name}": F.when(F.col("__first_in_block"), F.col("__has_carry")).otherwise(F.lit(True)),
+        }
+    ).drop("__blk", "__prev", "__first_in_block", "__carry", "__has_carry")
