@@ -265,13 +265,15 @@ def inject_attack_mix(
     per_row = touched.groupBy(*keys, idx).agg(
         F.sum(offset).alias("__offset"), F.max("__kind").alias("__kind")
     )
-    kinds = F.array(*[F.lit(k) for k in ATTACK_KINDS])
+    kind_name = F.lit("normal")
+    for number in reversed(range(len(ATTACK_KINDS))):
+        kind_name = F.when(F.col("__kind") == number, F.lit(ATTACK_KINDS[number])).otherwise(kind_name)
     joined = df.join(per_row, on=[*keys, idx], how="left")
     x = F.col(signal).cast("double")
     return joined.withColumns(
         {
             signal: x + F.coalesce(F.col("__offset"), F.lit(0.0)),
             "label": F.when(F.col("__kind").isNotNull(), F.lit(1)).otherwise(F.lit(0)),
-            "anomaly_type": F.coalesce(F.element_at(kinds, F.col("__kind") + 1), F.lit("normal")),
+            "anomaly_type": kind_name,
         }
     ).drop("__offset", "__kind")

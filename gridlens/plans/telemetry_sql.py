@@ -7,18 +7,19 @@ so tests can compare the two over the same tables.
 """
 
 # The signal: frequency with NaN as null, and each reading's 0-based position.
-_SIGNAL = """
+SIGNAL = """
   sig AS (
     SELECT *, CASE WHEN isnan(frequency_hz) THEN NULL ELSE frequency_hz END AS x,
            row_number() OVER (PARTITION BY node_id ORDER BY ts, seq) - 1 AS idx
     FROM telemetry_readings)"""
 
 
-def _trailing(source: str, value: str, stats: list[tuple[str, str, int]], keys: str = "node_id") -> str:
+def trailing_sql(source: str, value: str, stats: list[tuple[str, str, int]], keys: str = "node_id",
+                 order: str = "ts, seq") -> str:
     """CTEs ``nn`` (stats over the non-null rows) and ``carried`` (carried forward to every row)."""
     exprs = []
     for name, kind, length in stats:
-        frame = f"(PARTITION BY {keys} ORDER BY ts, seq ROWS BETWEEN {length - 1} PRECEDING AND CURRENT ROW)"
+        frame = f"(PARTITION BY {keys} ORDER BY {order} ROWS BETWEEN {length - 1} PRECEDING AND CURRENT ROW)"
         if kind == "mean":
             exprs.append(f"avg({value}) OVER {frame} AS {name}")
         else:
@@ -26,7 +27,8 @@ def _trailing(source: str, value: str, stats: list[tuple[str, str, int]], keys:
     carry = ", ".join(
         f"coalesce(last_value(nn.{n} IGNORE NULLS) OVER (PARTITION BY {source}.{keys.split(',')[0].strip()}"
         + "".join(f", {source}.{k.strip()}" for k in keys.split(",")[1:])
-        + f" ORDER BY {source}.ts, {source}.seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0.0) AS {n}"
+        + " ORDER BY " + ", ".join(f"{source}.{o.strip()}" for o in order.split(","))
+        + f" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0.0) AS {n}"
         for n, _, _ in stats
     )
     key_list = ", ".join(k.strip() for k in keys.split(","))
@@ -36,28 +38,28 @@ def _trailing(source: str, value: str, stats: list[tuple[str, str, int]], keys:
               FROM {source} LEFT JOIN nn ON nn.seq = {source}.seq AND {" AND ".join(f"nn.{k.strip()} = {source}.{k.strip()}" for k in keys.split(","))})"""
 
 
-_HORIZONS = [("ma60", "mean", 60), ("ma120", "mean", 120), ("ma180", "mean", 180), ("ma240", "mean", 240),
+HORIZONS = [("ma60", "mean", 60), ("ma120", "mean", 120), ("ma180", "mean", 180), ("ma240", "mean", 240),
              ("ms60", "std", 60), ("ms120", "std", 120)]
 
 MOVING_STATS_SQL = f"""
-WITH {_SIGNAL},{_trailing("sig", "x", [("m", "mean", 60), ("s", "std", 60)])}
+WITH {SIGNAL},{trailing_sql("sig", "x", [("m", "mean", 60), ("s", "std", 60)])}
 SELECT seq, node_id, m AS moving_avg_frequency_hz, s AS moving_std_frequency_hz FROM carried
 """
 
 HORIZON_FEATURES_SQL = f"""
-WITH {_SIGNAL},{_trailing("sig", "x", _HORIZONS)}
+WITH {SIGNAL},{trailing_sql("sig", "x", HORIZONS)}
 SELECT seq, node_id, ma60, ma120, ma180, ma240, ms60, ms120 FROM carried
 """
 
 DEVIATION_FEATURES_SQL = f"""
-WITH {_SIGNAL},{_trailing("sig", "x", _HORIZONS)}
+WITH {SIGNAL},{trailing_sql("sig", "x", HORIZONS)}
 SELECT seq, x - ma60 AS deviation_from_ma60, x - ma120 AS deviation_from_ma120,
        x - ma180 AS deviation_from_ma180, x - ma240 AS deviation_from_ma240
 FROM carried
 """
 
 TREND_FEATURES_SQL = f"""
-WITH {_SIGNAL},{_trailing("sig", "x", _HORIZONS)},
+WITH {SIGNAL},{trailing_sql("sig", "x", HORIZONS)},
   dev AS (SELECT seq, node_id, ts, idx, x - ma60 AS d60, x - ma240 AS d240 FROM carried)
 SELECT seq,
        CASE WHEN idx = 0 THEN 0.0 ELSE d60 - lag(d60) OVER (PARTITION BY node_id ORDER BY ts, seq) END AS rate_of_change_60,
@@ -66,7 +68,7 @@ FROM dev
 """
 
 FREQUENCY_FEATURES_SQL = f"""
-WITH {_SIGNAL},
+WITH {SIGNAL},
   f AS (SELECT seq, x - 60.0 AS freq_deviation,
           avg(x) OVER w AS freq_rolling_mean,
           stddev_samp(x) OVER w AS freq_rolling_std,
@@ -80,17 +82,17 @@ FROM f
 """
 
 CONTROL_BAND_SQL = f"""
-WITH {_SIGNAL},{_trailing("sig", "x", [("m", "mean", 60), ("s", "std", 60)])}
+WITH {SIGNAL},{trailing_sql("sig", "x", [("m", "mean", 60), ("s", "std", 60)])}
 SELECT seq, m + 1.0 * s AS upper, m - 1.0 * s AS lower FROM carried
 """
 
 DETECT_THRESHOLD_SQL = f"""
-WITH {_SIGNAL},{_trailing("sig", "x", [("m", "mean", 60), ("s", "std", 60)])}
+WITH {SIGNAL},{trailing_sql("sig", "x", [("m", "mean", 60), ("s", "std", 60)])}
 SELECT seq, CASE WHEN abs(x - m) > 0.005 THEN 1 ELSE 0 END AS is_anom FROM carried
 """
 
 INJECT_STEP_SQL = f"""
-WITH {_SIGNAL},
+WITH {SIGNAL},
   hit AS (SELECT *, idx >= 200 AND idx < 280 AS h FROM sig)
 SELECT seq, node_id, x + CASE WHEN h THEN 0.08 ELSE 0.0 END AS Hz_adjusted,
        CASE WHEN h THEN 1 ELSE 0 END AS gt_anomaly, CASE WHEN h THEN 'step' ELSE 'none' END AS anomaly_type,
@@ -99,7 +101,7 @@ FROM hit
 """
 
 INJECT_DRIFT_SQL = f"""
-WITH {_SIGNAL},
+WITH {SIGNAL},
   hit AS (SELECT *, idx >= 200 AND idx < 500 AS h, 0.12 * (idx - 200) / 299.0 AS off FROM sig)
 SELECT seq, node_id, x + CASE WHEN h THEN off ELSE 0.0 END AS Hz_adjusted,
        CASE WHEN h THEN 1 ELSE 0 END AS gt_anomaly, CASE WHEN h THEN 'drift' ELSE 'none' END AS anomaly_type,
@@ -108,7 +110,7 @@ FROM hit
 """
 
 INJECT_PULSE_SQL = f"""
-WITH {_SIGNAL},
+WITH {SIGNAL},
   hit AS (SELECT *, idx % 300 < 20 AS h FROM sig)
 SELECT seq, node_id, x + CASE WHEN h THEN 0.08 ELSE 0.0 END AS Hz_adjusted,
        CASE WHEN h THEN 1 ELSE 0 END AS gt_anomaly, CASE WHEN h THEN 'pulse' ELSE 'none' END AS anomaly_type,
@@ -133,17 +135,17 @@ FROM rates"""
 
 
 PULSE_THRESHOLD_ACCURACY_BY_NODE_SQL = f"""
-WITH {_SIGNAL},
+WITH {SIGNAL},
   pulsed AS (SELECT seq, node_id, ts, CASE WHEN idx % 300 < 20 THEN 1 ELSE 0 END AS gt,
-                    x + CASE WHEN idx % 300 < 20 THEN 0.08 ELSE 0.0 END AS hz FROM sig),{_trailing("pulsed", "hz", [("m", "mean", 60)])},
+                    x + CASE WHEN idx % 300 < 20 THEN 0.08 ELSE 0.0 END AS hz FROM sig),{trailing_sql("pulsed", "hz", [("m", "mean", 60)])},
   flagged AS (SELECT node_id, gt, CASE WHEN abs(hz - m) > 0.005 THEN 1 ELSE 0 END AS flag FROM carried),{_confusion("flagged", "gt", "flag", "node_id")}
 """
 
 PULSE_DURATION_SWEEP_SQL = f"""
-WITH {_SIGNAL},
+WITH {SIGNAL},
   swept AS (SELECT sig.*, d.duration FROM sig, (SELECT unnest([10, 15, 20, 30]) AS duration) d),
   pulsed AS (SELECT seq, node_id, duration, ts, CASE WHEN idx % 300 < duration THEN 1 ELSE 0 END AS gt,
-                    x + CASE WHEN idx % 300 < duration THEN 0.08 ELSE 0.0 END AS hz FROM swept),{_trailing("pulsed", "hz", [("m", "mean", 60)], keys="node_id, duration")},
+                    x + CASE WHEN idx % 300 < duration THEN 0.08 ELSE 0.0 END AS hz FROM swept),{trailing_sql("pulsed", "hz", [("m", "mean", 60)], keys="node_id, duration")},
   flagged AS (SELECT duration, gt, CASE WHEN abs(hz - m) > 0.005 THEN 1 ELSE 0 END AS flag FROM carried),{_confusion("flagged", "gt", "flag", "duration")}
 """
 

@@ -78,3 +78,27 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one job run."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: dict[int, str] = {}
+
+
+def ship_package(spark: SparkSession) -> str:
+    """Make the ``gridlens`` package importable in Python workers (the ``--py-files`` step).
+
+    Jobs with pandas functions run gridlens code in Python worker processes;
+    the package is zipped once per driver process and added to the context,
+    which distributes it to every executor.
+    """
+    sc = spark.sparkContext
+    key = id(sc)
+    if key in _SHIPPED:
+        return _SHIPPED[key]
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="gridlens-pkg-"), "gridlens")
+    archive = shutil.make_archive(target, "zip", root_dir=os.path.dirname(package_dir), base_dir="gridlens")
+    sc.addPyFile(archive)
+    _SHIPPED[key] = archive
+    return archive
