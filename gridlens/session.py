@@ -59,6 +59,9 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_ROOTS: dict[int, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -66,12 +69,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     made and registered, so later calls in the same session agree.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    root = sc.getConf().get("spark.checkpoint.dir", None) or _ROOTS.get(id(sc))
     if not root:
-        root = tempfile.mkdtemp(prefix="gridlens-ckpt-")
+        existing = sc.getCheckpointDir()
+        root = os.path.dirname(existing.rstrip("/")) if existing else tempfile.mkdtemp(prefix="gridlens-ckpt-")
+        _ROOTS[id(sc)] = root
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
     return root
 
 
