@@ -32,8 +32,15 @@ def with_position(
     keys: Sequence[str] = DEVICE_KEYS,
     order: Sequence[str] = READING_ORDER,
     name: str = "idx",
+    layout: str = "auto",
 ) -> DataFrame:
-    """Add the 0-based position of each row within its series."""
+    """Add the 0-based position of each row within its series.
+
+    Long series (see :func:`choose_layout`) are numbered in time blocks by
+    :func:`split_positions` instead of one window task per series.
+    """
+    if order and order[0] in df.columns and choose_layout(df, keys, layout) == "split":
+        return split_positions(df, None, keys, order, idx=name)
     return df.withColumn(name, (F.row_number().over(series_window(keys, order)) - 1).cast("long"))
 
 
@@ -53,6 +60,78 @@ def sample_std(values_count: Column, var_samp: Column, var_pop: Column, ddof: in
     return F.when(values_count > F.lit(ddof), std).otherwise(F.lit(0.0))
 
 
+# Series longer than this many rows are processed in blocks rather than one window task.
+SPLIT_THRESHOLD_ROWS = 2_000_000
+# Width of the time blocks used to count positions of long series, in seconds.
+TIME_BLOCK_SECONDS = 60
+# Non-null values per block of the trailing-statistics pass over long series.
+VALUE_BLOCK_ROWS = 1_000_000
+
+
+def longest_series(df: DataFrame, keys: Sequence[str]) -> int:
+    """Rows in the longest series (one grouped count with partial aggregation; one number to the driver)."""
+    row = df.groupBy(*keys).count().agg(F.max("count")).first()
+    return int(row[0] or 0)
+
+
+def choose_layout(df: DataFrame, keys: Sequence[str], layout: str) -> str:
+    """``plain`` or ``split``; ``auto`` measures the longest series first."""
+    if layout in ("plain", "split"):
+        return layout
+    if layout != "auto":
+        raise ValueError("layout must be 'plain', 'split' or 'auto'")
+    return "split" if longest_series(df, keys) > SPLIT_THRESHOLD_ROWS else "plain"
+
+
+# Width of the key blocks used instead of time blocks when a series is ordered by a number.
+KEY_BLOCK_WIDTH = 65_536
+
+
+def order_block(df: DataFrame, column: str, block_seconds: int = TIME_BLOCK_SECONDS) -> Column:
+    """Block number of the leading order column: time buckets for timestamps, key ranges for numbers."""
+    from pyspark.sql.types import TimestampNTZType, TimestampType
+
+    dtype = df.schema[column].dataType
+    if isinstance(dtype, (TimestampType, TimestampNTZType)):
+        return F.floor(F.unix_micros(F.col(column).cast("timestamp")) / F.lit(block_seconds * 1_000_000)).cast("long")
+    return F.floor(F.col(column) / F.lit(KEY_BLOCK_WIDTH)).cast("long")
+
+
+def split_positions(
+    df: DataFrame,
+    signal: str | None,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block_seconds: int = TIME_BLOCK_SECONDS,
+    idx: str = "idx",
+    count: str = "__nonnull_count",
+) -> DataFrame:
+    """Series positions (and running non-null counts) without one task per series.
+
+    Rows are cut into time blocks; a table with one row per (series, block)
+    gives each block's offset, and positions inside a block come from a
+    window partitioned by (series, block).  Blocks follow the order because
+    they are ranges of its leading column.
+    """
+    blocked = df.withColumn("__tblock", order_block(df, order[0], block_seconds))
+    aggs = [F.count(F.lit(1)).alias("__n")]
+    if signal:
+        aggs.append(F.count(signal).alias("__nn"))
+    sizes = blocked.groupBy(*keys, "__tblock").agg(*aggs)
+    before = Window.partitionBy(*keys).orderBy("__tblock").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("__n_before", F.coalesce(F.sum("__n").over(before), F.lit(0)))
+    if signal:
+        offsets = offsets.withColumn("__nn_before", F.coalesce(F.sum("__nn").over(before), F.lit(0)))
+    offsets = offsets.drop("__n", "__nn")
+    joined = blocked.join(offsets, on=[*keys, "__tblock"], how="inner")
+    w = Window.partitionBy(*keys, "__tblock").orderBy(*order)
+    out = joined.withColumn(idx, (F.col("__n_before") + F.row_number().over(w) - 1).cast("long"))
+    if signal:
+        running = F.count(signal).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        out = out.withColumn(count, (F.col("__nn_before") + running).cast("long"))
+    return out.drop("__tblock", "__n_before", "__nn_before")
+
+
 def trailing_stats(
     df: DataFrame,
     signal: str,
@@ -60,6 +139,9 @@ def trailing_stats(
     keys: Sequence[str] = DEVICE_KEYS,
     order: Sequence[str] = READING_ORDER,
     ddof: int = 1,
+    layout: str = "auto",
+    time_block_seconds: int = TIME_BLOCK_SECONDS,
+    value_block_rows: int = VALUE_BLOCK_ROWS,
 ) -> DataFrame:
     """Trailing means and standard deviations over the last non-null values.
 
@@ -71,30 +153,61 @@ def trailing_stats(
     holds ``ddof`` values or fewer.
 
     Frames are counted in non-null values by ordering a second window on the
-    running non-null count and using a range frame on it.  Both windows share
-    the series partitioning, so the plan has one exchange.
+    running non-null count and using a range frame on it.  In the ``plain``
+    layout both windows share the series partitioning (one exchange).  In the
+    ``split`` layout, for series too long for one task, the running count
+    comes from :func:`split_positions` and the frames are computed in blocks
+    of :data:`VALUE_BLOCK_ROWS` non-null values, each block also receiving a
+    copy of the previous block's last values it needs.  ``auto`` picks by the
+    measured longest series.
     """
+    for name, kind, length in stats:
+        if length < 1:
+            raise ValueError(f"window length must be positive, got {length} for {name}")
+        if kind not in ("mean", "std"):
+            raise ValueError(f"unknown statistic {kind!r}")
     nn = "__nonnull_count"
-    counted = df.withColumn(
-        nn,
-        F.count(signal).over(series_window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-    )
-    by_count = Window.partitionBy(*keys).orderBy(nn)
+    chosen = choose_layout(df, keys, layout)
+    if chosen == "plain":
+        counted = df.withColumn(
+            nn,
+            F.count(signal).over(series_window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        )
+        part_keys = list(keys)
+    else:
+        longest = max(length for _, _, length in stats)
+        if value_block_rows < longest:
+            raise ValueError("value_block_rows must be at least the longest frame")
+        counted = split_positions(df, signal, keys, order, time_block_seconds, idx="__split_idx").drop("__split_idx")
+        k = F.col(nn)
+        counted = counted.withColumn("__vblock", F.floor((k - 1) / F.lit(value_block_rows)).cast("long"))
+        in_tail = F.col(signal).isNotNull() & (
+            F.pmod(k - 1, F.lit(value_block_rows)) >= value_block_rows - (longest - 1)
+        )
+        copies = F.when(
+            in_tail,
+            F.array(F.struct(F.col("__vblock").alias("b"), F.lit(False).alias("h")),
+                    F.struct((F.col("__vblock") + 1).alias("b"), F.lit(True).alias("h"))),
+        ).otherwise(F.array(F.struct(F.col("__vblock").alias("b"), F.lit(False).alias("h"))))
+        counted = counted.withColumn("__copy", F.explode(copies)).withColumns(
+            {"__vblock": F.col("__copy.b"), "__halo": F.col("__copy.h")}
+        ).drop("__copy")
+        part_keys = [*keys, "__vblock"]
+    by_count = Window.partitionBy(*part_keys).orderBy(nn)
     x = F.col(signal)
     cols = {}
     for name, kind, length in stats:
-        if length < 1:
-            raise ValueError(f"window length must be positive, got {length} for {name}")
         frame = by_count.rangeBetween(-(length - 1), 0)
         if kind == "mean":
             cols[name] = F.coalesce(F.avg(x).over(frame), F.lit(0.0))
-        elif kind == "std":
+        else:
             cols[name] = sample_std(
                 F.count(x).over(frame), F.var_samp(x).over(frame), F.var_pop(x).over(frame), ddof
             )
-        else:
-            raise ValueError(f"unknown statistic {kind!r}")
-    return counted.withColumns(cols).drop(nn)
+    out = counted.withColumns(cols)
+    if chosen == "split":
+        out = out.filter(~F.col("__halo")).drop("__halo", "__vblock")
+    return out.drop(nn)
 
 
 def ordered_lag(
