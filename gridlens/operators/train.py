@@ -117,15 +117,35 @@ def with_weights(train: DataFrame, scheme: str, label: str = "label", out: str =
     return train.join(F.broadcast(w), on=label)
 
 
+def _fit(pipeline: Pipeline, rows: DataFrame, columns: Sequence[str]) -> PipelineModel:
+    """Fit on only the needed columns, kept in memory (spilling to disk) for the estimator's many passes."""
+    from pyspark import StorageLevel
+
+    from gridlens.session import checkpoint_root
+
+    checkpoint_root(rows.sparkSession)
+    kept = rows.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return pipeline.fit(kept)
+    finally:
+        kept.unpersist()
+
+
 def fit_forest(train: DataFrame, features: Sequence[str] = FOREST_FEATURES, n_estimators: int = 100,
                seed: int = 42, label: str = "label") -> PipelineModel:
-    """Random forest with balanced class weights, deep trees and leaves of at least 2 rows."""
+    """Random forest with balanced class weights, deep trees and leaves of at least 2 rows.
+
+    Node ids are cached between levels (checkpointed under the session's
+    checkpoint folder), which keeps deep trees from resending the forest to
+    every task at each level.
+    """
     weighted = with_weights(train, "balanced", label)
     forest = RandomForestClassifier(
         featuresCol="features", labelCol=label, weightCol="weight", numTrees=n_estimators, maxDepth=30,
-        minInstancesPerNode=2, featureSubsetStrategy="sqrt", seed=seed,
+        minInstancesPerNode=2, featureSubsetStrategy="sqrt", seed=seed, cacheNodeIds=True, maxMemoryInMB=1024,
     )
-    return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), forest]).fit(weighted)
+    pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), forest])
+    return _fit(pipeline, weighted, [label, "weight", *features])
 
 
 def fit_boosted(train: DataFrame, features: Sequence[str] = BOOSTED_FEATURES, n_estimators: int = 100,
@@ -136,7 +156,8 @@ def fit_boosted(train: DataFrame, features: Sequence[str] = BOOSTED_FEATURES, n_
         featuresCol="features", labelCol=label, weightCol="weight", maxIter=n_estimators, maxDepth=6, stepSize=0.1,
         subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=seed,
     )
-    return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), gbt]).fit(weighted)
+    pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), gbt])
+    return _fit(pipeline, weighted, [label, "weight", *features])
 
 
 def fit_svm(train: DataFrame, features: Sequence[str] = SVM_FEATURES, label: str = "label",
@@ -146,11 +167,12 @@ def fit_svm(train: DataFrame, features: Sequence[str] = SVM_FEATURES, label: str
     Classes are weighted ``balanced`` so a rare anomaly class still moves the margin.
     """
     weighted = with_weights(train, "balanced", label)
-    return Pipeline(stages=[
+    pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(features), outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         LinearSVC(featuresCol="features", labelCol=label, weightCol="weight", maxIter=max_iter, regParam=reg),
-    ]).fit(weighted)
+    ])
+    return _fit(pipeline, weighted, [label, "weight", *features])
 
 
 def fit_sequence_model(train: DataFrame, window: str = "window", label: str = "label",
@@ -160,8 +182,9 @@ def fit_sequence_model(train: DataFrame, window: str = "window", label: str = "l
 
     dense = F.transform(F.col(window), lambda v: F.coalesce(v, F.lit(0.0)))
     vec = train.filter(F.col(window).isNotNull()).withColumn("features", array_to_vector(dense))
-    model = LogisticRegression(featuresCol="features", labelCol=label, maxIter=max_iter, regParam=reg).fit(vec)
-    return PipelineModel(stages=[model])
+    estimator = LogisticRegression(featuresCol="features", labelCol=label, maxIter=max_iter, regParam=reg)
+    model = _fit(Pipeline(stages=[estimator]), vec, [label, "features"])
+    return PipelineModel(stages=model.stages)
 
 
 def feature_importance(model: PipelineModel, features: Sequence[str], spark: SparkSession) -> DataFrame:
