@@ -17,8 +17,8 @@ from gridlens.functions.coerce import nan_to_null
 from gridlens.operators.series import (
     DEVICE_KEYS,
     READING_ORDER,
-    is_first,
-    series_window,
+    drop_blocks,
+    position_blocks,
     trailing_stats,
 )
 
@@ -43,6 +43,7 @@ def moving_stats(
     order: Sequence[str] = READING_ORDER,
     mean_col: str | None = None,
     std_col: str | None = None,
+    layout: str = "auto",
 ) -> DataFrame:
     """Trailing mean and standard deviation of ``signal`` over ``window`` values.
 
@@ -53,7 +54,7 @@ def moving_stats(
     std_col = std_col or f"moving_std_{signal}"
     clean = "__signal"
     out = df.withColumn(clean, nan_to_null(F.col(signal).cast("double")))
-    out = trailing_stats(out, clean, [(mean_col, "mean", window), (std_col, "std", window)], keys, order, ddof)
+    out = trailing_stats(out, clean, [(mean_col, "mean", window), (std_col, "std", window)], keys, order, ddof, layout)
     return out.drop(clean)
 
 
@@ -64,6 +65,7 @@ def horizon_features(
     ddof: int = 1,
     keys: Sequence[str] = DEVICE_KEYS,
     order: Sequence[str] = READING_ORDER,
+    layout: str = "auto",
 ) -> DataFrame:
     """Means ``ma60..ma240`` and deviations ``ms60, ms120`` of ``signal``.
 
@@ -74,7 +76,7 @@ def horizon_features(
     stats += [(f"ms{h}", "std", min(h, cap)) for h in STD_HORIZONS]
     clean = "__signal"
     out = df.withColumn(clean, nan_to_null(F.col(signal).cast("double")))
-    return trailing_stats(out, clean, stats, keys, order, ddof).drop(clean)
+    return trailing_stats(out, clean, stats, keys, order, ddof, layout).drop(clean)
 
 
 def deviation_features(df: DataFrame, signal: str = "x") -> DataFrame:
@@ -88,6 +90,7 @@ def trend_features(
     first: str = "zero",
     keys: Sequence[str] = DEVICE_KEYS,
     order: Sequence[str] = READING_ORDER,
+    layout: str = "auto",
 ) -> DataFrame:
     """Row-to-row change of the 60-row deviation and its ratio to the 240-row one.
 
@@ -98,14 +101,16 @@ def trend_features(
     if first not in ("zero", "value"):
         raise ValueError("first must be 'zero' or 'value'")
     dev60 = F.col("deviation_from_ma60")
-    previous = F.lag(dev60, 1).over(series_window(keys, order))
+    rows, w, keep = position_blocks(df, keys, order, halo=1, layout=layout)
+    previous = F.lag(dev60, 1).over(w)
     opening = F.lit(0.0) if first == "zero" else dev60
-    return df.withColumns(
+    out = rows.withColumns(
         {
-            "rate_of_change_60": F.when(is_first(keys, order), opening).otherwise(dev60 - previous),
+            "rate_of_change_60": F.when(F.lag(F.lit(1), 1).over(w).isNull(), opening).otherwise(dev60 - previous),
             "deviation_ratio_60_240": dev60 / (F.abs(F.col("deviation_from_ma240")) + F.lit(1e-8)),
         }
     )
+    return drop_blocks(out.filter(keep))
 
 
 def frequency_features(
@@ -115,6 +120,7 @@ def frequency_features(
     nominal: float = 60.0,
     keys: Sequence[str] = DEVICE_KEYS,
     order: Sequence[str] = READING_ORDER,
+    layout: str = "auto",
 ) -> DataFrame:
     """Deviation from nominal, rolling mean and sample std, and rate of change.
 
@@ -123,10 +129,10 @@ def frequency_features(
     row's change).
     """
     x = nan_to_null(F.col(signal).cast("double"))
-    w = series_window(keys, order)
+    rows, w, keep = position_blocks(df, keys, order, halo=window - 1, layout=layout)
     frame = w.rowsBetween(-(window - 1), Window.currentRow)
     change = x - F.lag(x, 1).over(w)
-    out = df.withColumns(
+    out = rows.withColumns(
         {
             "freq_deviation": x - F.lit(nominal),
             "freq_rolling_mean": F.avg(x).over(frame),
@@ -136,7 +142,7 @@ def frequency_features(
         }
     )
     names = ["freq_deviation", "freq_rolling_mean", "freq_rolling_std", "freq_rate_change", "freq_abs_rate_change"]
-    return out.fillna(0.0, subset=names)
+    return drop_blocks(out.filter(keep)).fillna(0.0, subset=names)
 
 
 def sequence_windows(
@@ -146,18 +152,21 @@ def sequence_windows(
     keys: Sequence[str] = DEVICE_KEYS,
     order: Sequence[str] = READING_ORDER,
     name: str = "window",
+    layout: str = "auto",
 ) -> DataFrame:
     """The last ``length`` feature vectors of each row's series, flattened.
 
     Oldest first, ``length * len(features)`` doubles, null until the series has
     ``length`` rows.
     """
-    frame = series_window(keys, order).rowsBetween(-(length - 1), Window.currentRow)
+    rows, w, keep = position_blocks(df, keys, order, halo=length - 1, layout=layout)
+    frame = w.rowsBetween(-(length - 1), Window.currentRow)
     vec = F.array(*[F.col(f).cast("double") for f in features])
-    return df.withColumn(
+    out = rows.withColumn(
         name,
         F.when(F.count(F.lit(1)).over(frame) == F.lit(length), F.flatten(F.collect_list(vec).over(frame))),
     )
+    return drop_blocks(out.filter(keep))
 
 
 def control_band(df: DataFrame, mean: str, std: str, k: float = 1.0) -> DataFrame:

@@ -210,6 +210,50 @@ def trailing_stats(
     return out.drop(nn)
 
 
+# Rows per block when a long series is cut by position for row-frame windows.
+POSITION_BLOCK_ROWS = 1_000_000
+
+
+def position_blocks(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    halo: int,
+    layout: str = "auto",
+    block_rows: int | None = None,
+) -> tuple[DataFrame, WindowSpec, Column]:
+    """Prepare row-frame windows reaching ``halo`` rows back, for series of any length.
+
+    Returns the rows, the window to use, and a predicate selecting the rows
+    to keep after the window functions are applied.  In the ``plain`` layout
+    the window is the series in order and every row is kept.  In the
+    ``split`` layout rows get their series position, are grouped into blocks
+    of ``block_rows`` positions, and each block also receives copies of the
+    previous block's last ``halo`` rows; the window is (series, block) in
+    position order and the copies are dropped afterwards.
+    """
+    if choose_layout(df, keys, layout) == "plain":
+        return df, series_window(keys, order), F.lit(True)
+    block_rows = block_rows or POSITION_BLOCK_ROWS
+    if block_rows <= halo:
+        raise ValueError("block_rows must exceed the halo")
+    positioned = split_positions(df, None, keys, order, idx="__pos")
+    block = F.floor(F.col("__pos") / F.lit(block_rows)).cast("long")
+    tail = F.pmod(F.col("__pos"), F.lit(block_rows)) >= block_rows - halo
+    own = F.struct(block.alias("b"), F.lit(False).alias("h"))
+    copy = F.struct((block + 1).alias("b"), F.lit(True).alias("h"))
+    copies = F.when(F.lit(halo > 0) & tail, F.array(own, copy)).otherwise(F.array(own))
+    out = positioned.withColumn("__copy", F.explode(copies)).withColumns(
+        {"__pblock": F.col("__copy.b"), "__halo": F.col("__copy.h")}
+    ).drop("__copy")
+    return out, Window.partitionBy(*keys, "__pblock").orderBy("__pos"), ~F.col("__halo")
+
+
+def drop_blocks(df: DataFrame) -> DataFrame:
+    """Remove the helper columns :func:`position_blocks` adds."""
+    return df.drop("__pos", "__pblock", "__halo")
+
+
 def ordered_lag(
     df: DataFrame,
     value: str,

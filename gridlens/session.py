@@ -21,6 +21,9 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Let last-n-per-series (up to 10,000 rows, e.g. a 2,400-message history) cut each
+    # series to n rows per partition before the shuffle.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "10000",
 }
 
 

@@ -63,3 +63,29 @@ def test_ordered_lag_equals_global_lag(spark):
     for i, (sid, _) in enumerate(ordered):
         want = (ordered[i - 1][1], True) if i else (None, False)
         assert got[sid] == want
+
+
+def test_split_row_frame_features_equal_plain(readings):
+    from gridlens.operators import features as feat
+    from gridlens.operators import series
+
+    base = readings.withColumns({"deviation_from_ma60": F.col("x") - 60.0, "deviation_from_ma240": F.col("x") - 59.99})
+    old = series.POSITION_BLOCK_ROWS
+    series.POSITION_BLOCK_ROWS = 23
+    try:
+        for fn, cols in (
+            (lambda d, lay: feat.frequency_features(d, "x", layout=lay), ["freq_rolling_mean", "freq_rolling_std", "freq_rate_change"]),
+            (lambda d, lay: feat.trend_features(d, layout=lay), ["rate_of_change_60", "deviation_ratio_60_240"]),
+            (lambda d, lay: feat.sequence_windows(d, ["x"], length=5, layout=lay), ["window"]),
+        ):
+            a = _rows(fn(base, "plain"), cols)
+            b = _rows(fn(base, "split"), cols)
+            assert a.keys() == b.keys()
+            for seq in a:
+                for u, v in zip(a[seq], b[seq]):
+                    if isinstance(u, float) and isinstance(v, float):
+                        assert u == pytest.approx(v, rel=1e-12, abs=1e-12), seq
+                    else:
+                        assert u == v, seq
+    finally:
+        series.POSITION_BLOCK_ROWS = old
