@@ -132,6 +132,38 @@ def split_positions(
     return out.drop("__tblock", "__n_before", "__nn_before")
 
 
+def running_sums(
+    df: DataFrame,
+    sums: dict[str, Column],
+    keys: Sequence[str],
+    order: Sequence[str],
+    layout: str = "auto",
+    block_seconds: int = TIME_BLOCK_SECONDS,
+) -> DataFrame:
+    """Add inclusive running sums of the given columns along each series.
+
+    ``plain`` uses one window per series.  ``split`` cuts each series into
+    blocks by its leading order column, sums each block (a table with one
+    row per series and block), turns those into block offsets, and adds a
+    window running sum inside each (series, block); no task ever holds a
+    whole series.
+    """
+    if choose_layout(df, keys, layout) == "plain":
+        w = series_window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumns({name: F.sum(expr).over(w) for name, expr in sums.items()})
+    inputs = {f"__in_{name}": expr for name, expr in sums.items()}
+    blocked = df.withColumns(inputs).withColumn("__rblock", order_block(df, order[0], block_seconds))
+    per_block = blocked.groupBy(*keys, "__rblock").agg(*[F.sum(c).alias(f"__blk{c}") for c in inputs])
+    before = Window.partitionBy(*keys).orderBy("__rblock").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_block.select(
+        *keys, "__rblock", *[F.coalesce(F.sum(f"__blk{c}").over(before), F.lit(0)).alias(f"__off{c}") for c in inputs]
+    )
+    joined = blocked.join(offsets, on=[*keys, "__rblock"], how="inner")
+    w = Window.partitionBy(*keys, "__rblock").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = joined.withColumns({name: F.col(f"__off__in_{name}") + F.sum(f"__in_{name}").over(w) for name in sums})
+    return out.drop("__rblock", *inputs, *[f"__off{c}" for c in inputs])
+
+
 def trailing_stats(
     df: DataFrame,
     signal: str,
