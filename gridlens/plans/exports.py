@@ -14,7 +14,7 @@ from gridlens.sources.tables import INVERTER_EXPORT, read_table
 
 def raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw export lines table."""
-    return read_table(spark, data_dir, INVERTER_EXPORT)
+    return read_table(spark, data_dir, INVERTER_EXPORT, spread=True)
 
 
 def conform_export_columns(spark: SparkSession, data_dir: str, config: Mapping[str, str] = exports.DEFAULT_MAP) -> DataFrame:

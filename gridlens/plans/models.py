@@ -274,7 +274,7 @@ def evaluate_saved_model_on_run_logs(spark: SparkSession, data_dir: str, path: s
     Features come from each file's series (file, stream, node) of the adjusted
     signal in line order.
     """
-    log = read_run_logs(read_table(spark, data_dir, RUN_LOG))
+    log = read_run_logs(read_table(spark, data_dir, RUN_LOG, spread=True))
     keys, order = ("file", "stream_id", "node_id"), ("line_no",)
     log = log.withColumn("x", nan_to_null(F.col("hz_adjusted")))
     log = feat.deviation_features(feat.horizon_features(log, "x", keys=keys, order=order), "x")

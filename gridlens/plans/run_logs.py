@@ -20,7 +20,7 @@ EVENT_COLUMNS = (
 
 def typed_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run-log table typed: coerced labels and flags, reading times, file run ids."""
-    return read_run_logs(read_table(spark, data_dir, RUN_LOG))
+    return read_run_logs(read_table(spark, data_dir, RUN_LOG, spread=True))
 
 
 def read_run_logs_job(spark: SparkSession, data_dir: str) -> DataFrame:

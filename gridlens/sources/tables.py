@@ -23,6 +23,25 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A lazy DataFrame over table ``name`` in ``data_dir``."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """A lazy DataFrame over table ``name`` in ``data_dir``.
+
+    ``spread`` is for tables whose rows are parsed before any shuffle (broker
+    payloads, export lines, run-log text): see :func:`spread_scan`.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread_scan(df) if spread else df
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the session has cores.
+
+    Parquet splits a file only at row-group boundaries, so a small table
+    written as one row group is read by a single task, and every per-row
+    parse after it runs on one core.  A large dataset already scans into
+    many partitions and is returned unchanged, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
