@@ -62,7 +62,7 @@ def sample_std(values_count: Column, var_samp: Column, var_pop: Column, ddof: in
 
 # Series longer than this many rows are processed in blocks rather than one window task.
 SPLIT_THRESHOLD_ROWS = 2_000_000
-# Width of the time blocks used to count positions of long series, in seconds.
+# Fixed width of the time blocks of long series, in seconds, when a caller asks for one.
 TIME_BLOCK_SECONDS = 60
 # Non-null values per block of the trailing-statistics pass over long series.
 VALUE_BLOCK_ROWS = 1_000_000
@@ -83,18 +83,71 @@ def choose_layout(df: DataFrame, keys: Sequence[str], layout: str) -> str:
     return "split" if longest_series(df, keys) > SPLIT_THRESHOLD_ROWS else "plain"
 
 
-# Width of the key blocks used instead of time blocks when a series is ordered by a number.
+# Fixed width of the key blocks of long series ordered by a number, when none is measured.
 KEY_BLOCK_WIDTH = 65_536
+# Rows aimed at in one order block of a long series.
+BLOCK_TARGET_ROWS = 1_000_000
 
 
-def order_block(df: DataFrame, column: str, block_seconds: int = TIME_BLOCK_SECONDS) -> Column:
-    """Block number of the leading order column: time buckets for timestamps, key ranges for numbers."""
+def _is_time(df: DataFrame, column: str) -> bool:
     from pyspark.sql.types import TimestampNTZType, TimestampType
 
-    dtype = df.schema[column].dataType
-    if isinstance(dtype, (TimestampType, TimestampNTZType)):
-        return F.floor(F.unix_micros(F.col(column).cast("timestamp")) / F.lit(block_seconds * 1_000_000)).cast("long")
-    return F.floor(F.col(column) / F.lit(KEY_BLOCK_WIDTH)).cast("long")
+    return isinstance(df.schema[column].dataType, (TimestampType, TimestampNTZType))
+
+
+def order_units(df: DataFrame, column: str) -> Column:
+    """The leading order column as a number: microseconds for times, the value itself for numbers."""
+    if _is_time(df, column):
+        return F.unix_micros(F.col(column).cast("timestamp"))
+    return F.col(column).cast("double")
+
+
+def block_width(
+    df: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    target_rows: int | None = None,
+    min_rows: int | None = None,
+) -> float | None:
+    """Width of order blocks, in order units, giving about ``target_rows`` rows per block.
+
+    One grouped aggregate (partial aggregation before the shuffle, one
+    number to the driver) measures each series' row count and order span; the
+    densest series longer than ``min_rows`` sets the width, so even a series
+    holding a large share of all rows is cut into blocks of about
+    ``target_rows`` rows and its block table stays small.  ``None`` when no
+    series is that long.  The defaults are :data:`BLOCK_TARGET_ROWS` and
+    :data:`SPLIT_THRESHOLD_ROWS`.
+    """
+    target_rows = BLOCK_TARGET_ROWS if target_rows is None else target_rows
+    min_rows = SPLIT_THRESHOLD_ROWS if min_rows is None else min_rows
+    v = order_units(df, column)
+    per_series = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), (F.max(v) - F.min(v)).alias("span"))
+    width = (
+        per_series.filter(F.col("n") > F.lit(min_rows))
+        .agg(F.min((F.col("span") + F.lit(1.0)) * F.lit(float(target_rows)) / F.col("n")))
+        .first()[0]
+    )
+    return None if width is None else max(float(width), 1.0)
+
+
+def fixed_width(df: DataFrame, column: str, block_seconds: int | None = None) -> float:
+    """A fixed block width in order units: ``block_seconds`` for times, :data:`KEY_BLOCK_WIDTH` for numbers."""
+    if _is_time(df, column):
+        return float((block_seconds or TIME_BLOCK_SECONDS) * 1_000_000)
+    return float(KEY_BLOCK_WIDTH)
+
+
+def series_block_width(df: DataFrame, keys: Sequence[str], column: str, block_seconds: int | None) -> float:
+    """The given fixed width, else the measured one, else the fixed default."""
+    if block_seconds is not None:
+        return fixed_width(df, column, block_seconds)
+    return block_width(df, keys, column) or fixed_width(df, column)
+
+
+def order_block(df: DataFrame, column: str, width: float) -> Column:
+    """Block number of the leading order column for blocks ``width`` order units wide."""
+    return F.floor(order_units(df, column) / F.lit(float(width))).cast("long")
 
 
 def split_positions(
@@ -102,18 +155,20 @@ def split_positions(
     signal: str | None,
     keys: Sequence[str],
     order: Sequence[str],
-    block_seconds: int = TIME_BLOCK_SECONDS,
+    block_seconds: int | None = None,
     idx: str = "idx",
     count: str = "__nonnull_count",
 ) -> DataFrame:
     """Series positions (and running non-null counts) without one task per series.
 
-    Rows are cut into time blocks; a table with one row per (series, block)
-    gives each block's offset, and positions inside a block come from a
-    window partitioned by (series, block).  Blocks follow the order because
-    they are ranges of its leading column.
+    Rows are cut into blocks of the leading order column; a table with one
+    row per (series, block) gives each block's offset, and positions inside a
+    block come from a window partitioned by (series, block).  Blocks follow
+    the order because they are ranges of its leading column.  Without
+    ``block_seconds`` the width is measured (:func:`block_width`).
     """
-    blocked = df.withColumn("__tblock", order_block(df, order[0], block_seconds))
+    width = series_block_width(df, keys, order[0], block_seconds)
+    blocked = df.withColumn("__tblock", order_block(df, order[0], width))
     aggs = [F.count(F.lit(1)).alias("__n")]
     if signal:
         aggs.append(F.count(signal).alias("__nn"))
@@ -138,7 +193,7 @@ def running_sums(
     keys: Sequence[str],
     order: Sequence[str],
     layout: str = "auto",
-    block_seconds: int = TIME_BLOCK_SECONDS,
+    block_seconds: int | None = None,
 ) -> DataFrame:
     """Add inclusive running sums of the given columns along each series.
 
@@ -152,7 +207,8 @@ def running_sums(
         w = series_window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return df.withColumns({name: F.sum(expr).over(w) for name, expr in sums.items()})
     inputs = {f"__in_{name}": expr for name, expr in sums.items()}
-    blocked = df.withColumns(inputs).withColumn("__rblock", order_block(df, order[0], block_seconds))
+    width = series_block_width(df, keys, order[0], block_seconds)
+    blocked = df.withColumns(inputs).withColumn("__rblock", order_block(df, order[0], width))
     per_block = blocked.groupBy(*keys, "__rblock").agg(*[F.sum(c).alias(f"__blk{c}") for c in inputs])
     before = Window.partitionBy(*keys).orderBy("__rblock").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_block.select(
@@ -172,7 +228,7 @@ def trailing_stats(
     order: Sequence[str] = READING_ORDER,
     ddof: int = 1,
     layout: str = "auto",
-    time_block_seconds: int = TIME_BLOCK_SECONDS,
+    time_block_seconds: int | None = None,
     value_block_rows: int = VALUE_BLOCK_ROWS,
 ) -> DataFrame:
     """Trailing means and standard deviations over the last non-null values.

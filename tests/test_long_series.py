@@ -8,7 +8,8 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from gridlens.operators.series import ordered_lag, split_positions, trailing_stats, with_position
+from gridlens.operators import series
+from gridlens.operators.series import block_width, order_block, ordered_lag, split_positions, trailing_stats, with_position
 
 STATS = [("m3", "mean", 3), ("m7", "mean", 7), ("s5", "std", 5), ("s7", "std", 7)]
 
@@ -89,3 +90,27 @@ def test_split_row_frame_features_equal_plain(readings):
                         assert u == v, seq
     finally:
         series.POSITION_BLOCK_ROWS = old
+
+
+def test_measured_block_width_sizes_blocks_of_the_hot_series(readings):
+    width = block_width(readings, ("node_id",), "ts", target_rows=100, min_rows=500)
+    assert width is not None
+    hot = readings.filter(F.col("node_id") == "hot").withColumn("b", order_block(readings, "ts", width))
+    sizes = [r["count"] for r in hot.groupBy("b").count().collect()]
+    assert sum(sizes) == 900
+    assert 6 <= len(sizes) <= 12
+    assert block_width(readings, ("node_id",), "ts", target_rows=100, min_rows=900) is None
+
+
+def test_measured_blocks_equal_plain(readings, monkeypatch):
+    monkeypatch.setattr(series, "SPLIT_THRESHOLD_ROWS", 500)
+    monkeypatch.setattr(series, "BLOCK_TARGET_ROWS", 50)
+    plain = trailing_stats(readings, "x", STATS, layout="plain")
+    measured = trailing_stats(readings, "x", STATS, layout="auto", value_block_rows=11)
+    a, b = _rows(plain, [s[0] for s in STATS]), _rows(measured, [s[0] for s in STATS])
+    assert a.keys() == b.keys()
+    for seq in a:
+        assert a[seq] == pytest.approx(b[seq], rel=1e-12, abs=1e-12), seq
+    assert _rows(with_position(readings, layout="plain"), ["idx"]) == _rows(with_position(readings, layout="auto"), ["idx"])
+    by_seq = with_position(readings, order=("seq",), layout="auto")
+    assert _rows(with_position(readings, order=("seq",), layout="plain"), ["idx"]) == _rows(by_seq, ["idx"])
