@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.coerce import nan_to_null
 from gridlens.functions.draws import uniform, uniform_int
-from gridlens.operators.series import DEVICE_KEYS
+from gridlens.operators.series import DEVICE_KEYS, rank_by_draw
 
 LABEL_COLUMNS = ("Hz_adjusted", "gt_anomaly", "anomaly_type", "anomaly_mag")
 
@@ -107,6 +107,10 @@ def _series_lengths(df: DataFrame, keys: Sequence[str], idx: str) -> DataFrame:
     return df.groupBy(*keys).agg((F.max(idx) + 1).alias("__n"))
 
 
+# Bump episodes per block when a series' episodes are generated and their starts summed.
+EPISODE_BLOCK = 65_536
+
+
 def excursion_offsets(
     df: DataFrame,
     idx: str = "idx",
@@ -124,7 +128,8 @@ def excursion_offsets(
     Bump ``j`` of a series lasts ``period`` rows; a quiet gap of ``min_gap`` to
     ``max_gap`` rows (drawn per bump) follows it, and the first bump starts at
     row 0.  Starts are a running sum of ``period + gap`` over the episode
-    table, one row per bump.
+    table, one row per bump, built in blocks of :data:`EPISODE_BLOCK`
+    episodes so no row, array or task ever holds a whole long series.
     """
     if period <= 0:
         raise ValueError("period must be positive")
@@ -132,15 +137,28 @@ def excursion_offsets(
         raise ValueError("shape must be 'gaussian' or 'linear'")
     sig = sigma if sigma else (period / 2) / math.sqrt(2 * math.log(100.0))
     lengths = _series_lengths(df, keys, idx)
-    episodes = lengths.select(
-        *keys,
-        "__n",
-        F.explode(F.sequence(F.lit(0), (F.col("__n") / F.lit(period + min_gap)).cast("int"))).alias("__j"),
+    last_j = (F.col("__n") / F.lit(period + min_gap)).cast("long")
+    blocks = lengths.select(
+        *keys, "__n",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.floor(last_j / F.lit(EPISODE_BLOCK)).cast("long"))).alias("__eb"),
+    )
+    # Spread the blocks of long series before each expands to its episodes.
+    blocks = blocks.repartition(*keys, "__eb")
+    first = F.col("__eb") * F.lit(EPISODE_BLOCK)
+    episodes = blocks.select(
+        *keys, "__n", "__eb",
+        F.explode(F.sequence(first, F.least(first + F.lit(EPISODE_BLOCK - 1), last_j))).alias("__j"),
     )
     gap = uniform_int(seed, "gap", min_gap, max_gap, *keys, "__j")
-    step = (F.lit(period) + gap).cast("long")
-    w = Window.partitionBy(*keys).orderBy("__j").rowsBetween(Window.unboundedPreceding, -1)
-    episodes = episodes.withColumn("__start", F.coalesce(F.sum(step).over(w), F.lit(0)).cast("long"))
+    episodes = episodes.withColumn("__step", (F.lit(period) + gap).cast("long"))
+    # Start of bump j = sum of the steps before it: block sums give each block's offset.
+    sums = episodes.groupBy(*keys, "__eb").agg(F.sum("__step").alias("__bs"))
+    before = Window.partitionBy(*keys).orderBy("__eb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(*keys, "__eb", F.coalesce(F.sum("__bs").over(before), F.lit(0)).alias("__boff"))
+    within = Window.partitionBy(*keys, "__eb").orderBy("__j").rowsBetween(Window.unboundedPreceding, -1)
+    episodes = episodes.join(offsets, on=[*keys, "__eb"]).withColumn(
+        "__start", (F.col("__boff") + F.coalesce(F.sum("__step").over(within), F.lit(0))).cast("long")
+    )
     episodes = episodes.filter(F.col("__start") < F.col("__n"))
     t = F.explode(F.sequence(F.lit(0), F.lit(period - 1))).alias("__t")
     rows = episodes.select(*keys, "__start", "__n", t)
@@ -214,14 +232,13 @@ def inject_attack_mix(
     """
     draw = uniform(seed, "attack_start", *keys, idx)
     lengths = _series_lengths(df, keys, idx)
-    ranked = (
+    candidates = (
         df.select(*keys, idx)
         .withColumn("__u", draw)
-        .withColumn("__r", F.row_number().over(Window.partitionBy(*keys).orderBy("__u", idx)) - 1)
         .join(lengths, on=list(keys))
         .withColumn("__k", F.floor(F.col("__n") * F.lit(float(ratio))).cast("long"))
-        .filter(F.col("__r") < F.col("__k"))
     )
+    ranked = rank_by_draw(candidates, keys, "__u", idx, name="__r", limit="__k")
     quarter = F.floor(F.col("__k") / 4)
     kind_no = (
         F.when(F.col("__r") < quarter, 0)

@@ -379,3 +379,41 @@ def ordered_lag(
             f"has_{name}": F.when(F.col("__first_in_block"), F.col("__has_carry")).otherwise(F.lit(True)),
         }
     ).drop("__blk", "__prev", "__first_in_block", "__carry", "__has_carry")
+
+
+# Draw buckets used to rank rows by a uniform draw without one task per group.
+DRAW_BUCKETS = 4096
+
+
+def rank_by_draw(
+    df: DataFrame,
+    keys: Sequence[str],
+    draw: str,
+    tiebreak: str,
+    name: str = "rank",
+    limit: str | None = None,
+    buckets: int = DRAW_BUCKETS,
+) -> DataFrame:
+    """Add the 0-based rank of each row within its group by ``draw``, ties by ``tiebreak``.
+
+    ``draw`` must be uniform in [0, 1).  Rows are bucketed by draw; counts
+    per (group, bucket), a table of at most groups x ``buckets`` rows, give
+    each bucket's offset, and rows are ranked only inside one (group,
+    bucket), so a group holding a large share of all rows is still spread
+    over ``buckets`` tasks.  With ``limit`` (a column holding a per-row
+    bound), only rows ranked below it are returned, and buckets that start at
+    or past it are dropped before any sorting.
+    """
+    bucket = F.least(F.floor(F.col(draw) * F.lit(buckets)), F.lit(buckets - 1)).cast("int")
+    drawn = df.withColumn("__db", bucket)
+    sizes = drawn.groupBy(*keys, "__db").agg(F.count(F.lit(1)).alias("__dn"))
+    before = Window.partitionBy(*keys).orderBy("__db").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, "__db", F.coalesce(F.sum("__dn").over(before), F.lit(0)).alias("__doff"))
+    joined = drawn.join(offsets, on=[*keys, "__db"])
+    if limit is not None:
+        joined = joined.filter(F.col("__doff") < F.col(limit))
+    w = Window.partitionBy(*keys, "__db").orderBy(draw, tiebreak)
+    ranked = joined.withColumn(name, (F.col("__doff") + F.row_number().over(w) - 1).cast("long"))
+    if limit is not None:
+        ranked = ranked.filter(F.col(name) < F.col(limit))
+    return ranked.drop("__db", "__doff")

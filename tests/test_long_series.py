@@ -114,3 +114,52 @@ def test_measured_blocks_equal_plain(readings, monkeypatch):
     assert _rows(with_position(readings, layout="plain"), ["idx"]) == _rows(with_position(readings, layout="auto"), ["idx"])
     by_seq = with_position(readings, order=("seq",), layout="auto")
     assert _rows(with_position(readings, order=("seq",), layout="plain"), ["idx"]) == _rows(by_seq, ["idx"])
+
+
+def test_excursions_built_in_small_blocks_equal_a_plain_build(spark, monkeypatch):
+    import hashlib
+    import math
+
+    from gridlens.operators import inject
+
+    def gap(node, j):
+        u = int(hashlib.md5(f"0|gap|{node}|{j}".encode()).hexdigest()[:8], 16) / 2**32
+        return math.floor(u * 991) + 10
+
+    period, magnitude = 50, 0.05
+    sig = (period / 2) / math.sqrt(2 * math.log(100.0))
+    sizes = {"hot": 20000, "a": 700, "b": 1}
+    want = {}
+    for node, n in sizes.items():
+        start, j = 0, 0
+        while j <= n // (period + 10) and start < n:
+            for t in range(period):
+                if start + t < n:
+                    want[(node, start + t)] = magnitude * math.exp(-((t - period / 2) ** 2) / (2 * sig * sig))
+            start += period + gap(node, j)
+            j += 1
+    rows = [(node, i) for node, n in sizes.items() for i in range(n)]
+    df = spark.createDataFrame(rows, "node_id string, idx long")
+    monkeypatch.setattr(inject, "EPISODE_BLOCK", 3)
+    got = {(r.node_id, r.idx): r.excursion for r in inject.excursion_offsets(df, period=period).collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k] == pytest.approx(want[k], rel=1e-12, abs=1e-15), k
+
+
+def test_rank_by_draw_equals_a_whole_group_sort(spark):
+    from gridlens.operators.series import rank_by_draw
+
+    rnd = random.Random(11)
+    # Draws rounded to two places, so many rows tie and the tie-break decides.
+    rows = [(g, i, round(rnd.random(), 2)) for g, n in (("hot", 3000), ("a", 50)) for i in range(n)]
+    df = spark.createDataFrame(rows, "g string, i long, u double")
+    ranked = {(r.g, r.i): r["rank"] for r in rank_by_draw(df, ["g"], "u", "i", buckets=8).collect()}
+    want = {}
+    for g in ("hot", "a"):
+        ordered = sorted((u, i) for gg, i, u in rows if gg == g)
+        want.update({(g, i): r for r, (_, i) in enumerate(ordered)})
+    assert ranked == want
+    limits = df.withColumn("lim", F.when(F.col("g") == "hot", F.lit(37)).otherwise(F.lit(5)))
+    limited = {(r.g, r.i): r["rank"] for r in rank_by_draw(limits, ["g"], "u", "i", limit="lim", buckets=8).collect()}
+    assert limited == {k: v for k, v in want.items() if v < (37 if k[0] == "hot" else 5)}
