@@ -13,6 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlens.operators import series
+from gridlens.operators.series import choose_layout, split_positions, with_position
+
 # Score models and the run-log flag column each one reads.
 MODEL_FLAGS = (
     ("rf", "is_anom_rf"),
@@ -120,20 +123,23 @@ SEGMENT_KEYS = ("file", "stream_id", "node_id")
 
 
 def _islands(
-    log: DataFrame, keys: Sequence[str], order: Sequence[str], truth: str, time: str
+    log: DataFrame, keys: Sequence[str], order: Sequence[str], truth: str, time: str, layout: str = "plain"
 ) -> DataFrame:
     """Number the rows of each series and mark runs of truth 1.
 
     Rows with truth other than 0/1 neither open nor close a run: the last 0/1
     label is carried forward over them.  A run id is the running count of run
-    starts, so rows of one run share ``(keys, __run)``.
+    starts, so rows of one run share ``(keys, __run)``.  ``layout`` is
+    ``plain`` (one window per series) or ``split`` (:func:`_split_islands`).
     """
+    rows = log.filter(F.col(time).isNotNull())
+    if layout == "split":
+        return _split_islands(rows, keys, order, truth)
     w = Window.partitionBy(*keys).orderBy(*order)
     t = F.col(truth)
     binary = F.when(t.isin(0, 1), t)
     return (
-        log.filter(F.col(time).isNotNull())
-        .withColumn("pos", (F.row_number().over(w) - 1).cast("long"))
+        rows.withColumn("pos", (F.row_number().over(w) - 1).cast("long"))
         .withColumn("__state", F.last(binary, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("__prev_state", F.lag("__state", 1).over(w))
         .withColumn(
@@ -144,6 +150,55 @@ def _islands(
     )
 
 
+def _split_islands(rows: DataFrame, keys: Sequence[str], order: Sequence[str], truth: str) -> DataFrame:
+    """Islands of long series, computed in position blocks with a carry table.
+
+    Positions come from :func:`split_positions`.  Inside each block of
+    ``series.POSITION_BLOCK_ROWS`` positions the carried label, the run starts
+    and their running count are computed as if the block opened the series.
+    A table with one row per (series, block) holds each block's first and
+    last 0/1 label and its local starts; from it every block gets the label
+    carried into it and the number of runs opened before it.  A block whose
+    first 0/1 label is 1 while the label carried in is also 1 continues a run
+    rather than opening one, which is the only correction the local values
+    need.
+    """
+    t = F.col(truth)
+    binary = F.when(t.isin(0, 1), t)
+    positioned = split_positions(rows, None, keys, order, idx="pos")
+    blocked = positioned.withColumns(
+        {"__bin": binary, "__ib": F.floor(F.col("pos") / F.lit(series.POSITION_BLOCK_ROWS)).cast("long")}
+    )
+    w = Window.partitionBy(*keys, "__ib").orderBy("pos")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = blocked.withColumn("__lstate", F.last("__bin", ignorenulls=True).over(upto))
+    local = local.withColumn(
+        "__lopens",
+        ((F.col("__lstate") == 1) & (F.coalesce(F.lag("__lstate", 1).over(w), F.lit(0)) != 1)).cast("int"),
+    ).withColumn("__lrun", F.coalesce(F.sum("__lopens").over(upto), F.lit(0)))
+    labelled_pos = F.when(F.col("__bin").isNotNull(), F.col("pos"))
+    blocks = local.groupBy(*keys, "__ib").agg(
+        F.min_by("__bin", labelled_pos).alias("__first_bin"),
+        F.max_by("__bin", labelled_pos).alias("__last_bin"),
+        F.coalesce(F.sum("__lopens"), F.lit(0)).alias("__bopens"),
+    )
+    earlier = Window.partitionBy(*keys).orderBy("__ib").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("__enter", F.last("__last_bin", ignorenulls=True).over(earlier))
+    continues = (F.col("__enter") == 1) & (F.col("__first_bin") == 1)
+    blocks = blocks.withColumn("__cont", F.when(continues, F.lit(1)).otherwise(F.lit(0)))
+    blocks = blocks.withColumn(
+        "__run_before", F.coalesce(F.sum(F.col("__bopens") - F.col("__cont")).over(earlier), F.lit(0))
+    ).select(*keys, "__ib", "__enter", "__cont", "__run_before")
+    joined = local.join(blocks, on=[*keys, "__ib"])
+    after_first_label = F.col("__lstate").isNotNull()
+    return joined.withColumns(
+        {
+            "__state": F.coalesce(F.col("__lstate"), F.col("__enter")),
+            "__run": F.col("__run_before") + F.col("__lrun") - F.when(after_first_label, F.col("__cont")).otherwise(0),
+        }
+    ).drop("__bin", "__ib", "__lstate", "__lopens", "__lrun", "__enter", "__cont", "__run_before")
+
+
 def anomaly_segments(
     log: DataFrame,
     keys: Sequence[str] = SEGMENT_KEYS,
@@ -152,6 +207,7 @@ def anomaly_segments(
     time: str = "reading_ts",
     min_len: int = 3,
     flags: Sequence[tuple[str, str]] = (),
+    layout: str = "auto",
 ) -> DataFrame:
     """Maximal runs of truth 1 per series, at least ``min_len`` rows long.
 
@@ -164,7 +220,8 @@ def anomaly_segments(
     run is found in the same aggregate (as ``first_pos__model`` and
     ``first_ts__model``), which is how detection latency avoids a join.
     """
-    rows = _islands(log, keys, order, truth, time)
+    chosen = choose_layout(log, keys, layout)
+    rows = _islands(log, keys, order, truth, time, chosen)
     in_run = rows.filter(F.col("__state") == 1)
     pos = F.col("pos")
     aggs = [
@@ -180,8 +237,10 @@ def anomaly_segments(
         aggs.append(F.min(F.when(hit, pos)).alias(f"first_pos__{model}"))
         aggs.append(F.min_by(F.when(hit, F.col(time)), F.when(hit, pos)).alias(f"first_ts__{model}"))
     segs = in_run.groupBy(*keys, "__run").agg(*aggs).filter(F.col("seg_len_samples") >= min_len)
-    w = Window.partitionBy(*keys).orderBy("start_pos")
-    return segs.withColumn("seg_id", F.row_number().over(w).cast("int")).drop("__run")
+    # Segments of a series are numbered in the layout chosen for its rows; start positions
+    # are dense, so a block of that many positions holds at most that many segments.
+    numbered = with_position(segs, keys, ("start_pos",), "seg_id", chosen, width=float(series.POSITION_BLOCK_ROWS))
+    return numbered.withColumn("seg_id", (F.col("seg_id") + 1).cast("int")).drop("__run")
 
 
 def detection_latency(
@@ -192,6 +251,7 @@ def detection_latency(
     time: str = "reading_ts",
     min_len: int = 3,
     models: Sequence[tuple[str, str]] = MODEL_FLAGS,
+    layout: str = "auto",
 ) -> DataFrame:
     """Per segment and model: whether and how fast the model flagged it.
 
@@ -200,7 +260,7 @@ def detection_latency(
     with null latencies and ``detected = 0``.  Flags after the segment do not
     count.
     """
-    segs = anomaly_segments(log, keys, order, truth, time, min_len, flags=models)
+    segs = anomaly_segments(log, keys, order, truth, time, min_len, flags=models, layout=layout)
     per_model = [
         F.struct(
             F.lit(model).alias("model"),

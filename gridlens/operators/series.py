@@ -33,14 +33,16 @@ def with_position(
     order: Sequence[str] = READING_ORDER,
     name: str = "idx",
     layout: str = "auto",
+    width: float | None = None,
 ) -> DataFrame:
     """Add the 0-based position of each row within its series.
 
-    Long series (see :func:`choose_layout`) are numbered in time blocks by
-    :func:`split_positions` instead of one window task per series.
+    Long series (see :func:`choose_layout`) are numbered in blocks of the
+    leading order column by :func:`split_positions` instead of one window
+    task per series; ``width`` fixes the block width in order units.
     """
     if order and order[0] in df.columns and choose_layout(df, keys, layout) == "split":
-        return split_positions(df, None, keys, order, idx=name)
+        return split_positions(df, None, keys, order, idx=name, width=width)
     return df.withColumn(name, (F.row_number().over(series_window(keys, order)) - 1).cast("long"))
 
 
@@ -158,6 +160,7 @@ def split_positions(
     block_seconds: int | None = None,
     idx: str = "idx",
     count: str = "__nonnull_count",
+    width: float | None = None,
 ) -> DataFrame:
     """Series positions (and running non-null counts) without one task per series.
 
@@ -165,9 +168,10 @@ def split_positions(
     row per (series, block) gives each block's offset, and positions inside a
     block come from a window partitioned by (series, block).  Blocks follow
     the order because they are ranges of its leading column.  Without
-    ``block_seconds`` the width is measured (:func:`block_width`).
+    ``block_seconds`` or ``width`` (in order units) the width is measured
+    (:func:`block_width`).
     """
-    width = series_block_width(df, keys, order[0], block_seconds)
+    width = width or series_block_width(df, keys, order[0], block_seconds)
     blocked = df.withColumn("__tblock", order_block(df, order[0], width))
     aggs = [F.count(F.lit(1)).alias("__n")]
     if signal:

@@ -163,3 +163,38 @@ def test_rank_by_draw_equals_a_whole_group_sort(spark):
     limits = df.withColumn("lim", F.when(F.col("g") == "hot", F.lit(37)).otherwise(F.lit(5)))
     limited = {(r.g, r.i): r["rank"] for r in rank_by_draw(limits, ["g"], "u", "i", limit="lim", buckets=8).collect()}
     assert limited == {k: v for k, v in want.items() if v < (37 if k[0] == "hot" else 5)}
+
+
+def test_split_segments_and_latency_equal_plain(spark, monkeypatch):
+    from gridlens.operators import scoring
+
+    rnd = random.Random(5)
+    rows, line = [], 0
+    t0 = datetime(2024, 5, 1)
+    for node, n in (("hot", 700), ("a", 60)):
+        label = 0
+        for i in range(n):
+            line += 1
+            if rnd.random() < 0.15:
+                label = 1 - label
+            # Labels other than 0/1 and missing times, as sloppy run logs carry them.
+            truth = rnd.choice([2, -1, None]) if rnd.random() < 0.08 else label
+            ts = None if rnd.random() < 0.03 else t0 + timedelta(seconds=i * rnd.choice([1, 2, 90]) // 2 + i)
+            flags = [int(rnd.random() < 0.3) for _ in range(5)]
+            rows.append(("f1", "s1", node, line, ts, truth, "spike" if truth == 1 else None, *flags))
+    schema = ("file string, stream_id string, node_id string, line_no long, reading_ts timestamp, gt_anomaly int, "
+              "anomaly_type string, is_anom_rf int, is_anom_lstm int, is_anom_svm int, is_anom_xgb int, ensemble_3of4 int")
+    log = spark.createDataFrame(rows, schema)
+    monkeypatch.setattr(series, "POSITION_BLOCK_ROWS", 7)
+
+    def as_set(df):
+        return {tuple(r) for r in df.collect()}
+
+    for min_len in (1, 3):
+        plain = scoring.anomaly_segments(log, min_len=min_len, layout="plain")
+        split = scoring.anomaly_segments(log, min_len=min_len, layout="split")
+        assert as_set(plain.select(sorted(plain.columns))) == as_set(split.select(sorted(plain.columns)))
+    plain = scoring.detection_latency(log, layout="plain")
+    split = scoring.detection_latency(log, layout="split")
+    assert plain.count() > 20
+    assert as_set(plain.select(sorted(plain.columns))) == as_set(split.select(sorted(plain.columns)))
