@@ -109,6 +109,51 @@ def score_summary(log: DataFrame, file: str = "file", truth: str = "gt_anomaly")
     )
 
 
+def detector_agreement(
+    log: DataFrame, file: str = "file", models: Sequence[tuple[str, str]] = MODEL_FLAGS[:4]
+) -> DataFrame:
+    """Per file and pair of detectors: how often they raise the same flag.
+
+    A detector raises a flag where its value is 1; any other value counts as
+    not raised.  ``both``, ``only_a``, ``only_b`` and ``neither`` count the
+    rows of each kind; ``agreement`` is ``(both + neither) / rows`` and
+    ``kappa`` is Cohen's kappa, agreement beyond what the two flag rates give
+    by chance, null when chance agreement is already 1.  All pairs come from
+    one ``groupBy(file)`` with partial aggregation, then are unpivoted.
+    """
+    pairs = [(a, b) for i, a in enumerate(models) for b in models[i + 1:]]
+    aggs = [F.count(F.lit(1)).alias("rows"), F.min_by("run_id", "line_no").alias("run_id")]
+    for (name_a, col_a), (name_b, col_b) in pairs:
+        a, b = F.col(col_a) == 1, F.col(col_b) == 1
+        aggs += [
+            F.count_if(a & b).alias(f"{name_a}__{name_b}__both"),
+            F.count_if(a & ~b).alias(f"{name_a}__{name_b}__only_a"),
+            F.count_if(~a & b).alias(f"{name_a}__{name_b}__only_b"),
+        ]
+    wide = log.groupBy(file).agg(*aggs)
+    per_pair = [
+        F.struct(
+            F.lit(name_a).alias("model_a"),
+            F.lit(name_b).alias("model_b"),
+            *[F.col(f"{name_a}__{name_b}__{c}").alias(c) for c in ("both", "only_a", "only_b")],
+        )
+        for (name_a, _), (name_b, _) in pairs
+    ]
+    long = wide.select("run_id", F.col(file).alias("file"), "rows", F.explode(F.array(*per_pair)).alias("p")).select(
+        "run_id", "file", "p.model_a", "p.model_b", "rows", "p.both", "p.only_a", "p.only_b"
+    )
+    n = F.col("rows").cast("double")
+    rate_a = (F.col("both") + F.col("only_a")) / n
+    rate_b = (F.col("both") + F.col("only_b")) / n
+    chance = rate_a * rate_b + (F.lit(1.0) - rate_a) * (F.lit(1.0) - rate_b)
+    out = long.withColumn("neither", F.col("rows") - F.col("both") - F.col("only_a") - F.col("only_b"))
+    out = out.withColumns({"agreement": (F.col("both") + F.col("neither")) / n, "__chance": chance})
+    kappa = F.when(F.col("__chance") < F.lit(1.0), (F.col("agreement") - F.col("__chance")) / (F.lit(1.0) - F.col("__chance")))
+    return out.withColumn("kappa", kappa).select(
+        "run_id", "file", "model_a", "model_b", "rows", "both", "only_a", "only_b", "neither", "agreement", "kappa"
+    )
+
+
 def rank_models(summary: DataFrame) -> DataFrame:
     """Rank score rows within each run by F1, recall, then precision (all descending)."""
     w = Window.partitionBy("run_id").orderBy(

@@ -46,6 +46,11 @@ def write_score_run_logs(spark: SparkSession, data_dir: str, out_path: str | Non
     return spark.read.parquet(target)
 
 
+def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each pair of detectors agrees per run-log file, with Cohen's kappa."""
+    return scoring.detector_agreement(typed_run_log(spark, data_dir))
+
+
 def model_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detectors ranked within each run by F1, recall and precision."""
     return scoring.rank_models(score_run_logs(spark, data_dir))

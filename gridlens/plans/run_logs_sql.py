@@ -62,6 +62,35 @@ SELECT run_id, file, model, rows, streams, nodes, tp, fp, tn, fn, precision, rec
 FROM rates
 """
 
+# Every pair of the four detectors, flags raised where the value is 1, counted per file.
+_RAISED = "CASE {0} WHEN 'rf' THEN rf WHEN 'lstm' THEN lstm WHEN 'svm' THEN svm ELSE xgb END"
+DETECTOR_AGREEMENT_SQL = f"""
+WITH {TYPED_RUN_LOG},
+  flags AS (
+    SELECT file, file_run_id, is_anom_rf = 1 AS rf, is_anom_lstm = 1 AS lstm, is_anom_svm = 1 AS svm,
+           is_anom_xgb = 1 AS xgb
+    FROM typed),
+  pairs AS (
+    SELECT * FROM (VALUES ('rf', 'lstm'), ('rf', 'svm'), ('rf', 'xgb'), ('lstm', 'svm'), ('lstm', 'xgb'),
+                          ('svm', 'xgb')) v(model_a, model_b)),
+  longform AS (
+    SELECT f.file, f.file_run_id, p.model_a, p.model_b, {_RAISED.format("p.model_a")} AS a, {_RAISED.format("p.model_b")} AS b
+    FROM flags f, pairs p),
+  cells AS (
+    SELECT file, model_a, model_b, any_value(file_run_id) AS run_id, count(*) AS rows,
+           count(*) FILTER (WHERE a AND b) AS "both", count(*) FILTER (WHERE a AND NOT b) AS only_a,
+           count(*) FILTER (WHERE NOT a AND b) AS only_b, count(*) FILTER (WHERE NOT a AND NOT b) AS neither
+    FROM longform GROUP BY file, model_a, model_b),
+  rates AS (
+    SELECT *, ("both" + neither) / rows AS agreement,
+           (("both" + only_a) / rows) * (("both" + only_b) / rows)
+             + (1 - ("both" + only_a) / rows) * (1 - ("both" + only_b) / rows) AS chance
+    FROM cells)
+SELECT run_id, file, model_a, model_b, rows, "both", only_a, only_b, neither, agreement,
+       CASE WHEN chance < 1 THEN (agreement - chance) / (1 - chance) END AS kappa
+FROM rates
+"""
+
 MODEL_RANKING_SQL = f"""
 WITH scores AS ({SCORE_RUN_LOGS_SQL})
 SELECT run_id, file, model,
