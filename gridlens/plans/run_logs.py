@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridlens.operators import scoring
 from gridlens.operators.detect import ensemble_vote as vote
 from gridlens.session import scratch_path
-from gridlens.sources.run_logs import RUN_LOG_COLUMNS, read_run_logs
+from gridlens.sources.run_logs import RUN_LOG_COLUMNS, file_run_ids, read_run_logs
 from gridlens.sources.sinks import write_table
 from gridlens.sources.tables import RUN_LOG, read_table
 
@@ -67,9 +67,10 @@ def anomaly_segments(spark: SparkSession, data_dir: str, min_len: int = 3) -> Da
 
 def score_detection_latency(spark: SparkSession, data_dir: str, min_len: int = 3) -> DataFrame:
     """Per true-anomaly segment and model: detected or not, and how fast."""
-    log = typed_run_log(spark, data_dir)
-    events = scoring.detection_latency(log, min_len=min_len)
-    runs = log.select("file", F.col("file_run_id").alias("run_id")).distinct()
+    raw = read_table(spark, data_dir, RUN_LOG, spread=True)
+    events = scoring.detection_latency(read_run_logs(raw), min_len=min_len)
+    # One row per file from a partial aggregate; adaptive execution picks the join.
+    runs = file_run_ids(raw).select(F.col("source_file").alias("file"), F.col("file_run_id").alias("run_id"))
     return events.join(runs, on="file", how="left").select(*EVENT_COLUMNS)
 
 
