@@ -17,7 +17,7 @@ from gridlens.operators import features as feat
 from gridlens.operators import inject
 from gridlens.operators.detect import detect_threshold, threshold_flag
 from gridlens.operators.fanout import fan_out_streams, limit_per_stream
-from gridlens.operators.monitor import pivot_nodes, top_nodes
+from gridlens.operators.monitor import ingest_delay, pivot_nodes, top_nodes
 from gridlens.operators.scoring import confusion_metrics
 from gridlens.operators.series import with_position
 from gridlens.session import scratch_path
@@ -221,18 +221,4 @@ def pivot_nodes_job(spark: SparkSession, data_dir: str, nodes: Sequence[str] | N
 
 def replay_ingest_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device: how long readings take from reading time to arrival, in seconds."""
-    df = read_table(spark, data_dir, TELEMETRY)
-    delay = (F.unix_micros("ingest_ts") - F.unix_micros("ts")).cast("double") / 1e6
-    return (
-        df.withColumn("delay_s", delay)
-        .groupBy("node_id")
-        .agg(
-            F.count(F.lit(1)).alias("readings"),
-            F.avg("delay_s").alias("mean_delay_s"),
-            F.percentile_approx("delay_s", 0.5).alias("p50_delay_s"),
-            F.percentile_approx("delay_s", 0.99).alias("p99_delay_s"),
-            F.max("delay_s").alias("max_delay_s"),
-            F.count_if(F.col("delay_s") > 30).alias("late_readings"),
-        )
-        .orderBy("node_id")
-    )
+    return ingest_delay(read_table(spark, data_dir, TELEMETRY))
