@@ -328,6 +328,40 @@ def detection_latency(
     )
 
 
+def alert_episodes(
+    log: DataFrame,
+    keys: Sequence[str] = SEGMENT_KEYS,
+    order: Sequence[str] = ("reading_ts", "line_no"),
+    flag: str = "ensemble_3of4",
+    truth: str = "gt_anomaly",
+    time: str = "reading_ts",
+    min_len: int = 1,
+    layout: str = "auto",
+) -> DataFrame:
+    """Maximal runs of a raised alert per series, and whether each one overlaps a true anomaly.
+
+    Runs follow the same rules as :func:`anomaly_segments` with the alert flag
+    as the label: rows without a reading time are dropped, a run opens at a 1
+    and closes before the next 0, and other values neither open nor close
+    one.  ``hits_truth`` is 1 when a row inside the episode has truth 1, and
+    ``truth_offset_samples`` is that first row's distance from the episode
+    start.  Scoring alerts as episodes rather than rows counts one long alert
+    once, which is how an operator sees it.
+    """
+    eps = anomaly_segments(log, keys, order, flag, time, min_len, flags=(("truth", truth),), layout=layout)
+    return eps.select(
+        *keys,
+        F.col("seg_id").alias("episode_id"),
+        "start_pos",
+        "end_pos",
+        F.col("seg_start_ts").alias("start_ts"),
+        F.col("seg_end_ts").alias("end_ts"),
+        F.col("seg_len_samples").alias("length"),
+        F.col("first_pos__truth").isNotNull().cast("int").alias("hits_truth"),
+        (F.col("first_pos__truth") - F.col("start_pos")).cast("long").alias("truth_offset_samples"),
+    )
+
+
 def latency_by_anomaly_type(events: DataFrame) -> DataFrame:
     """Per model and anomaly type: segments, detections, rate and mean delays of detections."""
     det = F.col("detected") == 1

@@ -81,6 +81,20 @@ def write_detection_latency(spark: SparkSession, data_dir: str, out_path: str |
     return spark.read.parquet(target)
 
 
+ALERT_EPISODE_COLUMNS = (
+    "run_id", "file", "stream_id", "node_id", "episode_id", "start_pos", "end_pos", "start_ts", "end_ts", "length",
+    "hits_truth", "truth_offset_samples",
+)
+
+
+def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of the 3-of-4 alert per file and series, each marked by whether it overlaps a true anomaly."""
+    raw = read_table(spark, data_dir, RUN_LOG, spread=True)
+    episodes = scoring.alert_episodes(read_run_logs(raw))
+    runs = file_run_ids(raw).select(F.col("source_file").alias("file"), F.col("file_run_id").alias("run_id"))
+    return episodes.join(runs, on="file", how="left").select(*ALERT_EPISODE_COLUMNS)
+
+
 def latency_by_anomaly_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detection rate and mean delay per model and anomaly type."""
     return scoring.latency_by_anomaly_type(score_detection_latency(spark, data_dir))

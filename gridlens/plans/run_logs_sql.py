@@ -144,6 +144,33 @@ SELECT run_id, file, stream_id, node_id, seg_id, anomaly_type, seg_len_samples,
 FROM timed
 """
 
+# Runs of the 3-of-4 alert per series, by the same gaps-and-islands rules as the anomaly segments.
+ALERT_EPISODES_SQL = f"""
+WITH {TYPED_RUN_LOG},
+  ordered AS (
+    SELECT *, row_number() OVER s - 1 AS pos,
+           last_value(CASE WHEN ensemble_3of4 IN (0, 1) THEN ensemble_3of4 END IGNORE NULLS) OVER (s ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS state
+    FROM typed WHERE reading_ts IS NOT NULL
+    WINDOW s AS (PARTITION BY file, stream_id, node_id ORDER BY reading_ts, line_no)),
+  opened AS (
+    SELECT *, CASE WHEN state = 1 AND coalesce(lag(state) OVER s, 0) <> 1 THEN 1 ELSE 0 END AS opens
+    FROM ordered WINDOW s AS (PARTITION BY file, stream_id, node_id ORDER BY pos)),
+  numbered AS (
+    SELECT *, sum(opens) OVER (PARTITION BY file, stream_id, node_id ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+    FROM opened),
+  episodes AS (
+    SELECT file, stream_id, node_id, any_value(file_run_id) AS run_id,
+           min(pos) AS start_pos, max(pos) AS end_pos, arg_min(reading_ts, pos) AS start_ts,
+           arg_max(reading_ts, pos) AS end_ts, count(*) AS length,
+           min(pos) FILTER (WHERE gt_anomaly = 1) AS truth_pos
+    FROM numbered WHERE state = 1 GROUP BY file, stream_id, node_id, run)
+SELECT run_id, file, stream_id, node_id,
+       CAST(row_number() OVER (PARTITION BY file, stream_id, node_id ORDER BY start_pos) AS INTEGER) AS episode_id,
+       start_pos, end_pos, start_ts, end_ts, length,
+       CASE WHEN truth_pos IS NULL THEN 0 ELSE 1 END AS hits_truth, truth_pos - start_pos AS truth_offset_samples
+FROM episodes
+"""
+
 LATENCY_BY_ANOMALY_TYPE_SQL = f"""
 WITH events AS ({SCORE_DETECTION_LATENCY_SQL})
 SELECT model, anomaly_type, count(*) AS segments, sum(detected) AS detected,

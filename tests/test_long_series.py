@@ -198,3 +198,7 @@ def test_split_segments_and_latency_equal_plain(spark, monkeypatch):
     split = scoring.detection_latency(log, layout="split")
     assert plain.count() > 20
     assert as_set(plain.select(sorted(plain.columns))) == as_set(split.select(sorted(plain.columns)))
+    plain = scoring.alert_episodes(log, layout="plain")
+    split = scoring.alert_episodes(log, layout="split")
+    assert plain.count() > 20
+    assert as_set(plain.select(sorted(plain.columns))) == as_set(split.select(sorted(plain.columns)))
