@@ -362,6 +362,55 @@ def alert_episodes(
     )
 
 
+def event_scores(
+    log: DataFrame,
+    keys: Sequence[str] = SEGMENT_KEYS,
+    models: Sequence[tuple[str, str]] = MODEL_FLAGS,
+    min_len: int = 3,
+    layout: str = "auto",
+) -> DataFrame:
+    """Per file and model: detection scored by events rather than rows.
+
+    ``segments`` and ``detected_segments`` come from :func:`detection_latency`
+    (true runs of at least ``min_len`` rows, and those the model flagged
+    inside); ``episodes`` and ``true_episodes`` from :func:`alert_episodes` on
+    the model's own flag (its alert runs, and those overlapping a row with
+    truth 1).  The log is stacked once by model so every model's episodes
+    come from one window pass keyed by (series, model).  Every file of the
+    log gets a row per model; zero denominators give 0.0.  ``keys`` must start
+    with the file column.
+    """
+    file = keys[0]
+    events = detection_latency(log, keys, min_len=min_len, models=models, layout=layout)
+    recall = events.groupBy(file, "model").agg(
+        F.count(F.lit(1)).alias("segments"), F.sum("detected").cast("long").alias("detected_segments")
+    )
+    per_model = F.explode(
+        F.array(*[F.struct(F.lit(m).alias("model"), F.col(c).alias("__flag")) for m, c in models])
+    ).alias("__m")
+    passed = (*keys, "reading_ts", "line_no", "gt_anomaly", "anomaly_type")
+    stacked = log.select(*passed, per_model).select(*passed, "__m.model", "__m.__flag")
+    eps = alert_episodes(stacked, keys=(*keys, "model"), flag="__flag", layout=layout)
+    precision = eps.groupBy(file, "model").agg(
+        F.count(F.lit(1)).alias("episodes"), F.sum("hits_truth").cast("long").alias("true_episodes")
+    )
+    names = F.explode(F.array(*[F.lit(m) for m, _ in models])).alias("model")
+    base = log.select(file).distinct().select(file, names)
+    counts = ("segments", "detected_segments", "episodes", "true_episodes")
+    out = base.join(recall, [file, "model"], "left").join(precision, [file, "model"], "left")
+    out = out.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in counts})
+    out = out.withColumns(
+        {
+            "event_recall": ratio(F.col("detected_segments"), F.col("segments")),
+            "event_precision": ratio(F.col("true_episodes"), F.col("episodes")),
+        }
+    )
+    f1 = ratio(F.lit(2.0) * F.col("event_precision") * F.col("event_recall"), F.col("event_precision") + F.col("event_recall"))
+    return out.withColumn("event_f1", f1).select(
+        file, "model", *counts, "event_recall", "event_precision", "event_f1"
+    )
+
+
 def latency_by_anomaly_type(events: DataFrame) -> DataFrame:
     """Per model and anomaly type: segments, detections, rate and mean delays of detections."""
     det = F.col("detected") == 1

@@ -95,6 +95,11 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.join(runs, on="file", how="left").select(*ALERT_EPISODE_COLUMNS)
 
 
+def event_scores(spark: SparkSession, data_dir: str, min_len: int = 3) -> DataFrame:
+    """Per file and model: event recall over true segments, event precision over the model's alert runs."""
+    return scoring.event_scores(typed_run_log(spark, data_dir), min_len=min_len)
+
+
 def latency_by_anomaly_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detection rate and mean delay per model and anomaly type."""
     return scoring.latency_by_anomaly_type(score_detection_latency(spark, data_dir))

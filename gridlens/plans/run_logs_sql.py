@@ -171,6 +171,48 @@ SELECT run_id, file, stream_id, node_id,
 FROM episodes
 """
 
+# Recall over true segments from the latency events; precision over each model's own alert runs.
+_MODELS = "(SELECT unnest(['rf', 'lstm', 'svm', 'xgb', 'ens3of4']) AS model)"
+EVENT_SCORES_SQL = f"""
+WITH lat AS ({SCORE_DETECTION_LATENCY_SQL}),
+  recall AS (SELECT file, model, count(*) AS segments, sum(detected) AS detected_segments FROM lat GROUP BY file, model),
+  prec AS (
+    WITH {TYPED_RUN_LOG},
+      stacked AS (
+        SELECT t.file, t.stream_id, t.node_id, t.reading_ts, t.line_no, t.gt_anomaly, m.model,
+               CASE m.model WHEN 'rf' THEN is_anom_rf WHEN 'lstm' THEN is_anom_lstm WHEN 'svm' THEN is_anom_svm
+                            WHEN 'xgb' THEN is_anom_xgb ELSE ensemble_3of4 END AS flag
+        FROM typed t, {_MODELS} m),
+      ordered AS (
+        SELECT *, row_number() OVER s - 1 AS pos,
+               last_value(CASE WHEN flag IN (0, 1) THEN flag END IGNORE NULLS) OVER (s ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS state
+        FROM stacked WHERE reading_ts IS NOT NULL
+        WINDOW s AS (PARTITION BY file, stream_id, node_id, model ORDER BY reading_ts, line_no)),
+      opened AS (
+        SELECT *, CASE WHEN state = 1 AND coalesce(lag(state) OVER s, 0) <> 1 THEN 1 ELSE 0 END AS opens
+        FROM ordered WINDOW s AS (PARTITION BY file, stream_id, node_id, model ORDER BY pos)),
+      numbered AS (
+        SELECT *, sum(opens) OVER (PARTITION BY file, stream_id, node_id, model ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+        FROM opened),
+      episodes AS (
+        SELECT file, model, max(CASE WHEN gt_anomaly = 1 THEN 1 ELSE 0 END) AS hit
+        FROM numbered WHERE state = 1 GROUP BY file, stream_id, node_id, model, run)
+    SELECT file, model, count(*) AS episodes, sum(hit) AS true_episodes FROM episodes GROUP BY file, model),
+  base AS (SELECT f.file, m.model FROM (SELECT DISTINCT source_file AS file FROM run_log) f, {_MODELS} m),
+  counts AS (
+    SELECT b.file, b.model, coalesce(r.segments, 0) AS segments, coalesce(r.detected_segments, 0) AS detected_segments,
+           coalesce(p.episodes, 0) AS episodes, coalesce(p.true_episodes, 0) AS true_episodes
+    FROM base b LEFT JOIN recall r ON r.file = b.file AND r.model = b.model
+    LEFT JOIN prec p ON p.file = b.file AND p.model = b.model),
+  rates AS (
+    SELECT *, CASE WHEN segments = 0 THEN 0.0 ELSE detected_segments / segments END AS event_recall,
+              CASE WHEN episodes = 0 THEN 0.0 ELSE true_episodes / episodes END AS event_precision
+    FROM counts)
+SELECT *, CASE WHEN event_precision + event_recall = 0 THEN 0.0
+               ELSE 2 * event_precision * event_recall / (event_precision + event_recall) END AS event_f1
+FROM rates
+"""
+
 LATENCY_BY_ANOMALY_TYPE_SQL = f"""
 WITH events AS ({SCORE_DETECTION_LATENCY_SQL})
 SELECT model, anomaly_type, count(*) AS segments, sum(detected) AS detected,
