@@ -109,3 +109,22 @@ def test_ensemble_vote(spark):
                                "is_anom_rf int, is_anom_lstm int, is_anom_svm int, is_anom_xgb int")
     got = [(r.vote_sum, r.ensemble_3of4, r.severity) for r in detect.ensemble_vote(df).collect()]
     assert got == [(3, 1, "alert"), (2, 0, "warning"), (0, 0, "ok"), (3, 1, "alert")]
+
+
+def test_saved_forest_scores_every_labelled_run_log_row(spark, labelled, scratch, sf001):
+    from gridlens.plans import models, run_logs
+
+    split = train.stratified_split(train.prepare_labels(labelled))
+    path = f"{scratch}/forest-on-run-logs"
+    train.fit_forest(split.filter("split = 'train'"), n_estimators=10).write().overwrite().save(path)
+    got = {r.file: r for r in models.evaluate_saved_model_on_run_logs(spark, sf001, path).collect()}
+    typed = run_logs.read_run_logs_job(spark, sf001)
+    labelled_rows = typed.groupBy("file").agg(F.count_if(F.col("gt_anomaly").isin(0, 1)).alias("n"))
+    want = {r.file: r.n for r in labelled_rows.collect()}
+    assert set(got) == set(want)
+    for file, n in want.items():
+        r = got[file]
+        # Each row with truth 0 or 1 gets a 0/1 flag, so it falls in exactly one cell.
+        assert r.tp + r.fp + r.tn + r.fn == n
+        assert r.precision == pytest.approx(r.tp / (r.tp + r.fp) if r.tp + r.fp else 0.0)
+        assert r.recall == pytest.approx(r.tp / (r.tp + r.fn) if r.tp + r.fn else 0.0)
