@@ -21,9 +21,11 @@ SIZES = (3, 4, 5, 6)
 DIMENSIONS = 4
 # Labelled documents the model is fitted on, half of them toxic where there are enough.
 FIT_ROWS = 6000
-EPOCHS = 12
-# An averaged vector is small when few words of a text are toxic; this keeps gradients in range.
-GAIN = 40.0
+EPOCHS = 8
+# N-grams of fewer documents of the fit are left out: they would only be learnt by heart.
+LEAST_DOCUMENTS = 5
+# Step for the vectors; large, since an n-gram's share of a text is small.
+RATE = 10_000.0
 _PIECE = 1 << 20
 
 
@@ -62,38 +64,38 @@ def fit(texts: list[str | None], labels: np.ndarray, toxic_share: float, seed: i
         parts = list(subwords(text))
         buckets, counts = np.unique(np.concatenate(parts) if parts else np.zeros(0, np.uint32), return_counts=True)
         bags.append((buckets.astype(np.int32), (counts / max(counts.sum(), 1)).astype(np.float32)))
-    vectors = rng.normal(0, 0.05, (BUCKETS, DIMENSIONS)).astype(np.float32)
-    out = rng.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
-    bias = np.zeros(2, np.float32)
-    params = [vectors, out, bias]
-    first, second = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
-    step = 0
+    holding = np.zeros(BUCKETS)
+    for buckets, _ in bags:
+        holding[buckets] += 1
+    rarity = (np.log((len(bags) + 1) / (holding + 1)) * (holding >= LEAST_DOCUMENTS)).astype(np.float32)
+    bags = [(buckets, shares * rarity[buckets]) for buckets, shares in bags]
+    vectors = np.zeros((BUCKETS, DIMENSIONS), np.float32)
+    out = rng.normal(0, 1 / np.sqrt(2 * DIMENSIONS), (DIMENSIONS, 2)).astype(np.float32)
+    bias, speed = np.zeros(2, np.float32), np.zeros_like(vectors)
     for epoch in range(EPOCHS):
         order = rng.permutation(len(bags))
-        for at in range(0, len(order), 128):
-            rows = [i for i in order[at:at + 128] if len(bags[i][0])]
-            if not rows:
-                continue
-            buckets = np.concatenate([bags[i][0] for i in rows])
-            shares = np.concatenate([bags[i][1] for i in rows]) * GAIN
-            starts = np.cumsum([0] + [len(bags[i][0]) for i in rows])
-            mean = np.add.reduceat(vectors[buckets] * shares[:, None], starts[:-1], axis=0)
-            logits = mean @ out + bias
-            odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-            error = (odds / odds.sum(axis=1, keepdims=True) - np.eye(2, dtype=np.float32)[labels[rows]]) / len(rows)
-            back = np.repeat(error @ out.T, np.diff(starts), axis=0) * shares[:, None]
-            grads = [np.stack([np.bincount(buckets, back[:, d], BUCKETS) for d in range(DIMENSIONS)], axis=1),
-                     mean.T @ error + 1e-4 * out, error.sum(axis=0)]
-            step += 1
-            for p, g, m, v in zip(params, grads, first, second):
-                m += 0.1 * (g - m)
-                v += 0.01 * (g * g - v)
-                p -= 0.02 * (1 - epoch / EPOCHS) * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-7)
+        for at in range(0, len(order), 64):
+            step = np.zeros_like(vectors)
+            turn, lift = np.zeros_like(out), np.zeros_like(bias)
+            for i in order[at:at + 64]:
+                buckets, shares = bags[i]
+                mean = shares @ vectors[buckets]
+                logits = mean @ out + bias
+                error = np.exp(logits - logits.max())
+                error /= error.sum()
+                error[labels[i]] -= 1
+                step[buckets] += shares[:, None] * (out @ error)
+                turn += np.outer(mean, error)
+                lift += error
+            speed = 0.9 * speed + step / 64
+            vectors -= RATE * (1 - epoch / EPOCHS) * speed
+            out -= 0.01 * turn / 64
+            bias -= 0.05 * lift / 64
     lean = out[:, 1] - out[:, 0]
     prior = np.clip(toxic_share, 1e-6, 1 - 1e-6)
     sample = np.clip(labels.mean() if len(labels) else 0.5, 1e-6, 1 - 1e-6)
     shift = np.log(prior / (1 - prior)) - np.log(sample / (1 - sample))
-    return (GAIN * vectors @ lean).astype(np.float32), float(bias[1] - bias[0] + shift)
+    return (rarity * (vectors @ lean)).astype(np.float32), float(bias[1] - bias[0] + shift)
 
 
 def train(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> tuple[np.ndarray, float]:
