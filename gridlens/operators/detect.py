@@ -159,8 +159,3 @@ def ensemble_vote(df: DataFrame, flags: Sequence[str] = FLAG_COLUMNS, quorum: in
             "severity": severity(votes),
         }
     )
-
-
-def model_probability(df: DataFrame, column: str = "probability", out: str = "score") -> DataFrame:
-    """The positive-class probability of a fitted classifier's output as a double column."""
-    return df.withColumn(out, vector_to_array(F.col(column))[1])

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.coerce import nan_to_null
 from gridlens.functions.draws import uniform, uniform_int
-from gridlens.operators.series import DEVICE_KEYS, rank_by_draw
+from gridlens.operators.series import DEVICE_KEYS, join_groups, rank_by_draw
 
 LABEL_COLUMNS = ("Hz_adjusted", "gt_anomaly", "anomaly_type", "anomaly_mag")
 
@@ -46,11 +46,6 @@ def _label(df: DataFrame, signal: str, hit: Column, mag: Column, kind: str) -> D
     ).withColumn("Hz_adjusted", x + F.col("anomaly_mag"))
 
 
-def no_injection(df: DataFrame, signal: str = "x") -> DataFrame:
-    """The label columns for a table with nothing injected."""
-    return _label(df, signal, F.lit(False), F.lit(0.0), "none")
-
-
 def inject_step(
     df: DataFrame, signal: str = "x", idx: str = "idx", start: int = 200, duration: int = 80, mag: float = 0.08
 ) -> DataFrame:
@@ -156,7 +151,7 @@ def excursion_offsets(
     before = Window.partitionBy(*keys).orderBy("__eb").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(*keys, "__eb", F.coalesce(F.sum("__bs").over(before), F.lit(0)).alias("__boff"))
     within = Window.partitionBy(*keys, "__eb").orderBy("__j").rowsBetween(Window.unboundedPreceding, -1)
-    episodes = episodes.join(offsets, on=[*keys, "__eb"]).withColumn(
+    episodes = join_groups(episodes, offsets, [*keys, "__eb"]).withColumn(
         "__start", (F.col("__boff") + F.coalesce(F.sum("__step").over(within), F.lit(0))).cast("long")
     )
     episodes = episodes.filter(F.col("__start") < F.col("__n"))

@@ -46,11 +46,6 @@ def with_position(
     return df.withColumn(name, (F.row_number().over(series_window(keys, order)) - 1).cast("long"))
 
 
-def is_first(keys: Sequence[str] = DEVICE_KEYS, order: Sequence[str] = READING_ORDER) -> Column:
-    """True on the first row of each series."""
-    return F.lag(F.lit(1), 1).over(series_window(keys, order)).isNull()
-
-
 def sample_std(values_count: Column, var_samp: Column, var_pop: Column, ddof: int) -> Column:
     """Standard deviation with divisor ``count - ddof``; 0.0 when ``count <= ddof``."""
     if ddof == 1:
@@ -152,6 +147,13 @@ def order_block(df: DataFrame, column: str, width: float) -> Column:
     return F.floor(order_units(df, column) / F.lit(float(width))).cast("long")
 
 
+def join_groups(df: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` with the columns of its group; ``groups`` has one row per key, and null keys match like any value."""
+    right = groups.withColumnsRenamed({k: f"__group_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"__group_{k}")) for k in keys]
+    return df.join(right, same, "inner").drop(*[f"__group_{k}" for k in keys])
+
+
 def split_positions(
     df: DataFrame,
     signal: str | None,
@@ -182,7 +184,7 @@ def split_positions(
     if signal:
         offsets = offsets.withColumn("__nn_before", F.coalesce(F.sum("__nn").over(before), F.lit(0)))
     offsets = offsets.drop("__n", "__nn")
-    joined = blocked.join(offsets, on=[*keys, "__tblock"], how="inner")
+    joined = join_groups(blocked, offsets, [*keys, "__tblock"])
     w = Window.partitionBy(*keys, "__tblock").orderBy(*order)
     out = joined.withColumn(idx, (F.col("__n_before") + F.row_number().over(w) - 1).cast("long"))
     if signal:
@@ -191,39 +193,6 @@ def split_positions(
     return out.drop("__tblock", "__n_before", "__nn_before")
 
 
-def running_sums(
-    df: DataFrame,
-    sums: dict[str, Column],
-    keys: Sequence[str],
-    order: Sequence[str],
-    layout: str = "auto",
-    block_seconds: int | None = None,
-) -> DataFrame:
-    """Add inclusive running sums of the given columns along each series.
-
-    ``plain`` uses one window per series.  ``split`` cuts each series into
-    blocks by its leading order column, sums each block (a table with one
-    row per series and block), turns those into block offsets, and adds a
-    window running sum inside each (series, block); no task ever holds a
-    whole series.
-    """
-    if choose_layout(df, keys, layout) == "plain":
-        w = series_window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.withColumns({name: F.sum(expr).over(w) for name, expr in sums.items()})
-    inputs = {f"__in_{name}": expr for name, expr in sums.items()}
-    width = series_block_width(df, keys, order[0], block_seconds)
-    blocked = df.withColumns(inputs).withColumn("__rblock", order_block(df, order[0], width))
-    per_block = blocked.groupBy(*keys, "__rblock").agg(*[F.sum(c).alias(f"__blk{c}") for c in inputs])
-    before = Window.partitionBy(*keys).orderBy("__rblock").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_block.select(
-        *keys, "__rblock", *[F.coalesce(F.sum(f"__blk{c}").over(before), F.lit(0)).alias(f"__off{c}") for c in inputs]
-    )
-    joined = blocked.join(offsets, on=[*keys, "__rblock"], how="inner")
-    w = Window.partitionBy(*keys, "__rblock").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = joined.withColumns({name: F.col(f"__off__in_{name}") + F.sum(f"__in_{name}").over(w) for name in sums})
-    return out.drop("__rblock", *inputs, *[f"__off{c}" for c in inputs])
-
-
 def trailing_stats(
     df: DataFrame,
     signal: str,
@@ -413,7 +382,7 @@ def rank_by_draw(
     sizes = drawn.groupBy(*keys, "__db").agg(F.count(F.lit(1)).alias("__dn"))
     before = Window.partitionBy(*keys).orderBy("__db").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*keys, "__db", F.coalesce(F.sum("__dn").over(before), F.lit(0)).alias("__doff"))
-    joined = drawn.join(offsets, on=[*keys, "__db"])
+    joined = join_groups(drawn, offsets, [*keys, "__db"])
     if limit is not None:
         joined = joined.filter(F.col("__doff") < F.col(limit))
     w = Window.partitionBy(*keys, "__db").orderBy(draw, tiebreak)

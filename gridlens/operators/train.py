@@ -28,7 +28,7 @@ CLASS_NAMES = ("Normal", "Anomaly")
 
 def label_from_text(c: str = "hz_modified"):
     """``true`` -> 1 and ``false`` -> 0, case ignored; any other value fails the job."""
-    s = F.lower(F.trim(F.col(c)))
+    s = F.lower(F.col(c))
     return (
         F.when(s == "true", F.lit(1))
         .when(s == "false", F.lit(0))

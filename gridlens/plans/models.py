@@ -32,7 +32,7 @@ REPORT_COLUMNS = ("class", "precision", "recall", "f1", "support")
 
 def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where the model ``name`` trained on ``data_dir`` is stored."""
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), "models", key, name)
 
 
@@ -135,12 +135,9 @@ def forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_forest_detector(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Train the forest, save it (to ``out_path`` when given) and report hold-out quality."""
-    if out_path:
-        fit_forest(spark, data_dir).write().overwrite().save(out_path)
-        model = load_model(out_path)
-        held = model.transform(_forest_split(spark, data_dir).filter(F.col("split") == "test"))
-    else:
-        held = forest_holdout(spark, data_dir)
+    path = out_path or model_path(spark, data_dir, "forest")
+    fit_forest(spark, data_dir).write().overwrite().save(path)
+    held = load_model(path).transform(_forest_split(spark, data_dir).filter(F.col("split") == "test"))
     return train.classification_report(held).select(*REPORT_COLUMNS)
 
 
@@ -171,8 +168,9 @@ def boosted_model_path(spark: SparkSession, data_dir: str) -> str:
 
 def train_boosted_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the boosted model, save it and report hold-out quality."""
-    model = load_model(boosted_model_path(spark, data_dir))
-    held = model.transform(_boosted_split(spark, data_dir).filter(F.col("split") == "test"))
+    path = model_path(spark, data_dir, "boosted")
+    fit_boosted(spark, data_dir).write().overwrite().save(path)
+    held = load_model(path).transform(_boosted_split(spark, data_dir).filter(F.col("split") == "test"))
     return train.classification_report(held).select(*REPORT_COLUMNS)
 
 
@@ -274,7 +272,7 @@ def evaluate_saved_model_on_run_logs(spark: SparkSession, data_dir: str, path: s
     Features come from each file's series (file, stream, node) of the adjusted
     signal in line order.
     """
-    log = read_run_logs(read_table(spark, data_dir, RUN_LOG, spread=True))
+    log = read_run_logs(read_table(spark, data_dir, RUN_LOG))
     keys, order = ("file", "stream_id", "node_id"), ("line_no",)
     log = log.withColumn("x", nan_to_null(F.col("hz_adjusted")))
     log = feat.deviation_features(feat.horizon_features(log, "x", keys=keys, order=order), "x")

@@ -20,7 +20,7 @@ EVENT_COLUMNS = (
 
 def typed_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run-log table typed: coerced labels and flags, reading times, file run ids."""
-    return read_run_logs(read_table(spark, data_dir, RUN_LOG, spread=True))
+    return read_run_logs(read_table(spark, data_dir, RUN_LOG))
 
 
 def read_run_logs_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def anomaly_segments(spark: SparkSession, data_dir: str, min_len: int = 3) -> Da
 
 def score_detection_latency(spark: SparkSession, data_dir: str, min_len: int = 3) -> DataFrame:
     """Per true-anomaly segment and model: detected or not, and how fast."""
-    raw = read_table(spark, data_dir, RUN_LOG, spread=True)
+    raw = read_table(spark, data_dir, RUN_LOG)
     events = scoring.detection_latency(read_run_logs(raw), min_len=min_len)
     # One row per file from a partial aggregate; adaptive execution picks the join.
     runs = file_run_ids(raw).select(F.col("source_file").alias("file"), F.col("file_run_id").alias("run_id"))
@@ -89,7 +89,7 @@ ALERT_EPISODE_COLUMNS = (
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of the 3-of-4 alert per file and series, each marked by whether it overlaps a true anomaly."""
-    raw = read_table(spark, data_dir, RUN_LOG, spread=True)
+    raw = read_table(spark, data_dir, RUN_LOG)
     episodes = scoring.alert_episodes(read_run_logs(raw))
     runs = file_run_ids(raw).select(F.col("source_file").alias("file"), F.col("file_run_id").alias("run_id"))
     return episodes.join(runs, on="file", how="left").select(*ALERT_EPISODE_COLUMNS)

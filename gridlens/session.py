@@ -74,6 +74,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or _ROOTS.get(id(sc))
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
         existing = sc.getCheckpointDir()
         root = os.path.dirname(existing.rstrip("/")) if existing else tempfile.mkdtemp(prefix="gridlens-ckpt-")
         _ROOTS[id(sc)] = root

@@ -67,8 +67,6 @@ LOG_FILE_COLUMNS = (
     ("anomaly_mag", "double"), ("is_anom_rf", "string"), ("is_anom_lstm", "string"), ("is_anom_svm", "string"),
     ("is_anom_xgb", "string"), ("vote_sum", "int"), ("ensemble_3of4", "int"),
 )
-# Widest header a run-log file may have.
-MAX_FILE_COLUMNS = 64
 
 
 def read_run_log_files(spark, folder: str, glob: str = "benchmark_*.csv") -> DataFrame:
@@ -87,10 +85,11 @@ def read_run_log_files(spark, folder: str, glob: str = "benchmark_*.csv") -> Dat
     lines = spark.read.option("pathGlobFilter", glob).text(folder)
     if lines.isEmpty():
         raise FileNotFoundError(f"no run-log files match {glob} in {folder}")
-    wide = ", ".join(f"c{i} string" for i in range(MAX_FILE_COLUMNS))
-    parsed = F.from_csv(F.col("value"), wide)
-    cells = F.transform(F.array(*[parsed[f"c{i}"] for i in range(MAX_FILE_COLUMNS)]), lambda c: F.trim(c))
-    rows = lines.select(
+    heads = lines.where(F.lower("value").contains("gt_anomaly") & F.lower("value").contains("run_id"))
+    width = 1 + (heads.agg(F.max(F.regexp_count("value", F.lit(",")))).first()[0] or 0)
+    parsed = F.from_csv(F.col("value"), ", ".join(f"c{i} string" for i in range(width)), {"escape": '"'})
+    cells = F.transform(F.array(*[parsed[f"c{i}"] for i in range(width)]), lambda c: F.trim(c))
+    rows = lines.where(F.trim("value") != "").select(
         F.col("_metadata.file_path").alias("__path"),
         F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__mono"),

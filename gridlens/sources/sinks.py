@@ -37,7 +37,9 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", "true").csv(target)
+        # Padded text and microseconds are written as they are.
+        writer.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+                       timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(target)
     elif fmt == "parquet":
         writer.parquet(target)
     else:

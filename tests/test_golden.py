@@ -160,16 +160,16 @@ def test_segment_carries_other_labels(spark):
 
 # Messages made up for the test: odd topics and payloads a broker may carry.
 MESSAGES = [
-    (1, "derms/s2/n1/telemetry", "{}"),
-    (2, "derms/s2/n1/telemetry", '{"node_id":"n9"}'),
-    (3, "derms/s2/n1/telemetry", '{"node_id":"unknown"}'),
-    (4, "derms/n1/telemetry", "{}"),
-    (5, "derms/s2/n1/anomaly", '{"anomaly":true}'),
-    (6, "derms/s2/n1/telemetry", "{bad"),
-    (7, "derms/s2/n1/telemetry", '{"is_anom_rf":" YES ","is_anom_lstm":"1.9","is_anom_svm":true,"is_anom_xgb":"?"}'),
-    (8, "derms/s2/n1/telemetry", "[1,2]"),
-    (9, "derms/s2/n1/anomaly", '{"anomaly":"0.5"}'),
-    (10, "derms/s2/n1/anomaly", '{"anomaly":0.5}'),
+    (1, "site/s2/n1/telemetry", "{}"),
+    (2, "site/s2/n1/telemetry", '{"node_id":"n9"}'),
+    (3, "site/s2/n1/telemetry", '{"node_id":"unknown"}'),
+    (4, "site/n1/telemetry", "{}"),
+    (5, "site/s2/n1/anomaly", '{"anomaly":true}'),
+    (6, "site/s2/n1/telemetry", "{bad"),
+    (7, "site/s2/n1/telemetry", '{"is_anom_rf":" YES ","is_anom_lstm":"1.9","is_anom_svm":true,"is_anom_xgb":"?"}'),
+    (8, "site/s2/n1/telemetry", "[1,2]"),
+    (9, "site/s2/n1/anomaly", '{"anomaly":"0.5"}'),
+    (10, "site/s2/n1/anomaly", '{"anomaly":0.5}'),
 ]
 
 
