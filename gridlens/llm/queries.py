@@ -38,7 +38,8 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document and whether the quality rules keep it."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     trusted = read_table(spark, data_dir, "labels").where("quality = 1")
-    judged = quality.judge(docs, quality.gram_ratios(docs, trusted))
+    ratios = quality.gram_ratios(docs, trusted)
+    judged = quality.judge(docs, ratios, quality.least_ratio(docs, trusted, ratios))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "ratio")
 
