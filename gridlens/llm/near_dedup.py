@@ -13,7 +13,7 @@ with the corpus, so they are not broadcast.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pandas as pd
@@ -40,7 +40,7 @@ def fingerprint(text: str | None, width: int = SHINGLE_WORDS) -> int:
     ones, n = np.zeros(64, dtype=np.int64), 0
     digest = xxhash.xxh64_intdigest
     while True:
-        part = np.fromiter((digest(b" ".join(s), SEED) for s, _ in zip(shingles, range(_CHUNK))), dtype="<u8")
+        part = np.fromiter((digest(b" ".join(s), SEED) for s in islice(shingles, _CHUNK)), dtype="<u8")
         if not len(part):
             break
         bits = np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")

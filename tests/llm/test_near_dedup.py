@@ -37,6 +37,16 @@ def test_fingerprint_equals_a_plain_vote():
     assert near_dedup.fingerprint(None) == 0
 
 
+def test_long_texts_count_every_shingle(monkeypatch):
+    draw = random.Random(8)
+    text = " ".join(f"w{draw.randrange(10**6)}" for _ in range(near_dedup._CHUNK + 500))
+    assert near_dedup.fingerprint(text) == _plain(text)
+    monkeypatch.setattr(near_dedup, "_CHUNK", 8)
+    for n in range(1, 60):
+        text = " ".join(f"w{draw.randrange(10**6)}" for _ in range(n))
+        assert near_dedup.fingerprint(text) == _plain(text), n
+
+
 def test_links_join_every_near_pair(spark):
     draw = random.Random(3)
     values = {0, 1}
