@@ -116,18 +116,18 @@ def disguised_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def find_spans(text: str) -> list[dict]:
-    """All spans by kind, then start.  A disguised span that touches a plain one is left out."""
+    """All spans by kind, then start.  A disguised span that a plain one of its kind covers is left out."""
     plain = plain_spans(text)
-    taken = sorted((start, end) for _, start, end in plain)
-    reach, top = [], 0
-    for _, end in taken:
-        top = max(top, end)
-        reach.append(top)
     new = []
-    for kind, start, end in disguised_spans(text):
-        before = bisect_right(taken, (end - 1, len(text) + 1))
-        if not before or reach[before - 1] <= start:
-            new.append(("hidden_" + kind, start, end))
+    if hidden := disguised_spans(text):
+        starts, reach = {k: [] for k in KINDS}, {k: [] for k in KINDS}
+        for kind, start, end in plain:
+            starts[kind].append(start)
+            reach[kind].append(max([end, *reach[kind][-1:]]))
+        for kind, start, end in hidden:
+            before = bisect_right(starts[kind], start)
+            if not before or reach[kind][before - 1] < end:
+                new.append(("hidden_" + kind, start, end))
     return [{"kind": kind, "start": start, "end": end} for kind, start, end in plain + new]
 
 
