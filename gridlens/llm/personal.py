@@ -39,9 +39,15 @@ _DIGITS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five
 _SPELLED = re.compile(r"\b(?:plus\x20)?(?:(?:%s)\b[\x20-]?){7,}" % "|".join(_DIGITS), re.ASCII | re.IGNORECASE)
 _DIGIT_WORD = re.compile(r"plus\x20|" + "|".join(_DIGITS), re.IGNORECASE)
 _BRACKETED = re.compile(r"\x20{0,3}[(\[{<]\x20{0,3}(at|dot)\x20{0,3}[)\]}>]\x20{0,3}", re.IGNORECASE)
-# Bare words count only as a whole address: name at host dot com.
-_BARE = re.compile(r"(?<=[A-Za-z0-9_-])\x20at\x20[A-Za-z0-9-]{1,63}(?:\x20dot\x20[A-Za-z0-9-]{1,63})+", re.IGNORECASE)
+# Bare words count only within a whole address, each sign of which may be plain, bracketed or bare.
+_BARE_AT = re.compile(r"\x20(?<=[A-Za-z0-9_-]\x20)[Aa][Tt]\x20")
+_BARE_DOT = re.compile(r"\x20[Dd][Oo][Tt]\x20")
 _BARE_WORD = re.compile(r"\x20(at|dot)\x20", re.IGNORECASE)
+_WRITTEN_DOT = r"(?:\x20dot\x20|\x20{0,3}[(\[{<]\x20{0,3}dot\x20{0,3}[)\]}>]\x20{0,3})"
+_HOST = re.compile(r"[A-Z0-9-]{1,63}(?:(?:\.|%s)[A-Z0-9-]{1,63})+" % _WRITTEN_DOT, re.ASCII | re.IGNORECASE)
+_DOT_BEFORE = re.compile(r"(?<=[A-Z0-9_%%+-])%s\Z" % _WRITTEN_DOT, re.ASCII | re.IGNORECASE)
+_ANY_WRITTEN_DOT = re.compile(_WRITTEN_DOT, re.IGNORECASE)
+_DOTTED_NAME = re.compile(r"[A-Za-z][0-9]*[._][A-Za-z]")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -76,12 +82,39 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def _name_start(text: str, end: int) -> int:
+    """Where the name that ends at ``end`` starts, dots in words included."""
+    while True:
+        word = text[max(end - 64, 0):end]
+        end -= len(word) - len(word.rstrip(_LOCAL))
+        dot = _DOT_BEFORE.search(text, max(end - 20, 0), end)
+        if not dot:
+            return end
+        end = dot.start()
+
+
+def _bare_signs(text: str, bracketed: list[re.Match]) -> Iterator[re.Match]:
+    """The bare "at" and "dot" of addresses.
+
+    "Look at example.com" is no address: a bare "at" before a plain host needs a dotted name.
+    """
+    signs = [(*m.span(), False) for m in bracketed if m.group(1).lower() == "at"]
+    signs += [(*m.span(), True) for m in _BARE_AT.finditer(text)]
+    if _BARE_DOT.search(text):
+        signs += [(*m.span(), False) for m in re.finditer("@", text)]
+    for start, end, bare in signs:
+        if host := _HOST.match(text, end):
+            name = _name_start(text, start)
+            if name < start and (not bare or _ANY_WRITTEN_DOT.search(text, name, host.end())
+                                 or _DOTTED_NAME.search(text, name, start)):
+                yield from _BARE_WORD.finditer(text, name, host.end())
+
+
 def _rewrites(text: str) -> list[tuple[int, int, str]]:
     """Replacements ``(start, end, new)`` of spelled digits and written-out signs, in order."""
     signs = {"at": "@", "dot": "."}
-    edits = [(*m.span(), signs[m.group(1).lower()]) for m in _BRACKETED.finditer(text)]
-    for run in _BARE.finditer(text):
-        edits += [(*m.span(), signs[m.group(1).lower()]) for m in _BARE_WORD.finditer(text, *run.span())]
+    bracketed = list(_BRACKETED.finditer(text))
+    edits = [(*m.span(), signs[m.group(1).lower()]) for m in (*bracketed, *_bare_signs(text, bracketed))]
     for run in _SPELLED.finditer(text):
         for m in _DIGIT_WORD.finditer(text, *run.span()):
             edits.append((*m.span(), _DIGITS.get(m.group().lower(), "+")))
