@@ -91,6 +91,10 @@ OTHERS = [
 ANCHORS = r"(?i)licen[sc]e|permission|redistribut|copyright|\bGNU\b"
 FEATURES = 1 << 14
 LEAST_OVERLAP = 0.6
+# Words on either side of a line that may belong to its notice: no template is longer.
+AROUND = max(len(re.findall(r"[^\W_]+", t)) for t in chain.from_iterable(TEMPLATES.values()))
+# A line without letters and digits ends a notice.
+_BREAK = r"\n[^\p{L}\p{N}\n]*(?=\n)"
 # Share of held-out paragraphs of the unknown class that may exceed the limit.
 FALSE_SHARE = 0.02
 
@@ -137,12 +141,38 @@ def _shingles(one: Column) -> Column:
                                         lambda i: F.array_join(F.slice(one, i, 3), " ")))
 
 
+def _words(text: Column) -> Column:
+    return F.filter(F.split(text, r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
+def _licence_lines(docs: DataFrame) -> DataFrame:
+    """Lines with an anchor word, and in ``before`` and ``after`` up to ``AROUND`` words next to each, within its block."""
+    lines, n = F.col("lines"), F.lit(AROUND)
+    hits = F.filter(F.transform(lines, lambda line, i: F.struct(i.alias("i"), line.alias("line"))), lambda x: x.line.rlike(ANCHORS))
+    rows = (docs.where(F.col("text").rlike(ANCHORS)).select("doc_id", F.split("text", "\n").alias("lines"))
+            .select("doc_id", F.explode(F.transform(hits, lambda x: F.struct(
+                x.i.alias("position"), x.line.alias("paragraph"),
+                F.slice(lines, F.greatest(x.i - n, F.lit(0)) + 1, F.least(x.i, n)).alias("above"),
+                F.slice(lines, x.i + 2, n).alias("below")))).alias("hit")).select("doc_id", "hit.*"))
+    # The added line ends let a blank line next to this one end the block.
+    above, below = (F.split(F.concat(F.lit("\n"), F.array_join(c, "\n"), F.lit("\n")), _BREAK) for c in ("above", "below"))
+    return rows.select("doc_id", "position", "paragraph",
+                       _last(_words(F.element_at(above, -1)), AROUND).alias("before"),
+                       F.slice(_words(below[0]), 1, AROUND).alias("after"))
+
+
+def _last(items: Column, n: int) -> Column:
+    return F.reverse(F.slice(F.reverse(items), 1, n))
+
+
 def scan_paragraphs(docs: DataFrame, classifier: Classifier) -> DataFrame:
-    """``doc_id, paragraph, family, probability, overlap`` of each paragraph that speaks of a licence.
+    """``doc_id, paragraph, family, probability, overlap`` of each line that speaks of a licence.
 
-    ``paragraph`` counts the lines of the text from 0.  ``family`` is
-    ``unknown`` when no family is likely enough or no template confirms it.
-    Null, empty and other texts give no rows; repeated documents repeat theirs.
+    ``paragraph`` counts the lines of the text from 0.  A line that names no
+    family by itself is read together with its neighbours, as notices are often
+    wrapped.  ``family`` is ``unknown`` when no family is likely enough or no
+    template confirms it.  Null, empty and other texts give no rows; repeated
+    documents repeat theirs.
     """
     templates = []
     for family, texts in TEMPLATES.items():
@@ -150,15 +180,30 @@ def scan_paragraphs(docs: DataFrame, classifier: Classifier) -> DataFrame:
             tokens = [w for w in re.split(r"[\W_]+", text.lower()) if w]
             parts = sorted({" ".join(tokens[i:i + 3]) for i in range(max(len(tokens) - 2, 1))})
             templates.append(F.struct(F.lit(family).alias("family"), F.array(*map(F.lit, parts)).alias("shingles")))
-    lines = docs.where(F.col("text").rlike(ANCHORS)).select("doc_id", F.posexplode(F.split("text", "\n")).alias("position", "paragraph"))
-    scored = classifier.model.transform(lines.where(F.col("paragraph").rlike(ANCHORS)))
-    shares = F.transform(
-        F.filter(F.array(*templates), lambda t: t.family == F.col("family")),
-        lambda t: F.size(F.array_intersect(t.shingles, F.col("shingles"))) / F.size(t.shingles),
-    )
-    found = scored.withColumn("shingles", _shingles(F.col("one"))).select(
-        "doc_id", F.col("position").alias("paragraph"), "family",
-        F.array_max(vector_to_array("probability")).alias("probability"),
-        F.coalesce(F.array_max(shares), F.lit(0.0)).alias("overlap"))
-    sure = (F.col("probability") >= classifier.limit) & (F.col("overlap") >= LEAST_OVERLAP)
-    return found.withColumn("family", F.when(sure, F.col("family")).otherwise(UNKNOWN))
+
+    def verdict(rows: DataFrame, name: str, touching: Column | None = None) -> DataFrame:
+        """``rows`` with the struct ``name``: what the classifier and the templates say of ``paragraph``."""
+        scored = classifier.model.transform(rows).withColumn("shingles", _shingles(F.col("one")))
+        own = F.col("shingles") if touching is None else _shingles(touching)
+        shares = F.transform(
+            F.filter(F.array(*templates), lambda t: (t.family == F.col("family")) & F.arrays_overlap(t.shingles, own)),
+            lambda t: F.size(F.array_intersect(t.shingles, F.col("shingles"))) / F.size(t.shingles),
+        )
+        return scored.select(*rows.columns, F.struct(
+            "family", F.array_max(vector_to_array("probability")).alias("probability"),
+            F.coalesce(F.array_max(shares), F.lit(0.0)).alias("overlap")).alias(name))
+
+    def sure(name: str) -> Column:
+        return ((F.col(f"{name}.family") != UNKNOWN) & (F.col(f"{name}.probability") >= classifier.limit)
+                & (F.col(f"{name}.overlap") >= LEAST_OVERLAP))
+
+    alone = verdict(_licence_lines(docs), "alone")
+    # A notice next to the line counts only if the line, with two words on either side, is part of it.
+    touching = F.transform(F.concat(_last(F.col("before"), 2), _words(F.col("paragraph")), F.slice("after", 1, 2)), F.lower)
+    block = alone.withColumn("touching", touching).withColumn("paragraph", F.concat_ws(" ", "before", "paragraph", "after"))
+    both = verdict(block, "joined", F.col("touching"))
+    best = F.when(~sure("alone") & sure("joined"), F.col("joined")).otherwise(F.col("alone"))
+    named = sure("alone") | sure("joined")
+    return both.select("doc_id", F.col("position").alias("paragraph"), best.alias("best"), named.alias("named")).select(
+        "doc_id", "paragraph", F.when(F.col("named"), F.col("best.family")).otherwise(UNKNOWN).alias("family"),
+        "best.probability", "best.overlap")
