@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import leaks, licenses, near_dedup, packing, personal, quality, secrets, tokens, toxicity, warc
+from gridlens.llm import (
+    leaks,
+    licenses,
+    near_dedup,
+    packing,
+    personal,
+    quality,
+    repeats,
+    secrets,
+    shingle_join,
+    tokens,
+    toxicity,
+    warc,
+    whitening,
+)
 from gridlens.session import scratch_path
 from gridlens.sources.tables import read_table
 
@@ -115,3 +129,24 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence family of every paragraph that speaks of a licence."""
     return licenses.scan_paragraphs(read_table(spark, data_dir, "documents"), licenses.train(spark))
+
+
+def shared_shingles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every document that shares nearly all its word n-grams with others."""
+    return shingle_join.link_texts(read_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the leading whitened components of all of them."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"))
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every text, the one with most periods, and digests of all runs and of the collapsed text."""
+    best = F.aggregate("runs", F.lit(None).cast("struct<start:long,length:long,period:long>"), lambda best, run: F.when(
+        best.isNull() | (run.length * best.period > best.length * run.period), run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    return repeats.mark_runs(docs).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    ).select("doc_id", "n_runs", "best.*", F.expr("1000 * best.length div best.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
