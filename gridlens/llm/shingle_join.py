@@ -3,12 +3,13 @@
 A text is the set of its distinct word n-grams.  Two texts link when they have at
 least ``percent`` per cent of their joint n-grams in common.
 
-All sets are put in one global order, rare n-grams first, so linked sets share an
-n-gram among their first few.  These few decide which sets meet in a shard; texts
-without a match there never travel.  A shard stores its ordered sets in a prefix
-tree and walks it once for all of them: the overlap found on the way to a node
-serves every set below it, and a subtree is left as soon as what remains of the
-sets cannot reach the overlap that a link needs.
+Linked sets of a size differ in a bounded number of n-grams.  Every set is dealt
+into more parts than that, so two linked sets have a whole part in common: equal
+parts decide which sets meet in a shard, and texts without one never travel.  A
+shard stores its sets, all in one global order, in a prefix tree and walks it once
+for all of them: the overlap found on the way to a node serves every set below it,
+and a subtree is left as soon as what remains of the sets cannot reach the overlap
+that a link needs.
 """
 
 from __future__ import annotations
@@ -27,9 +28,10 @@ from gridlens.session import checkpoint_root, ship_package
 
 SHINGLE_WORDS = 3
 PERCENT = 90
-# Counters for how common n-grams are; their number bounds what is broadcast.
-COUNTERS = 1 << 18
-_COLUMNS = 64
+# Sets are dealt into equally many parts within a range of sizes, each so many times as wide as the one before.
+SIZE_STEP = 1.5
+# Parts beyond those that must be equal, so that empty parts need not be compared.
+_SPARE_PARTS = 1
 # N-grams of the sets that one prefix tree holds; a larger group is compared in pairs of blocks.
 SHARD_GRAMS = 1 << 21
 
@@ -44,6 +46,11 @@ class _Hashes(dict):
         return value
 
 
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ values >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ values >> np.uint64(32)
+
+
 def gram_set(text: str | None, width: int, hashes: _Hashes) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct word n-grams of ``text``; a shorter text is one n-gram, an empty one none."""
     words = (text or "").encode().lower().split()
@@ -54,38 +61,35 @@ def gram_set(text: str | None, width: int, hashes: _Hashes) -> np.ndarray:
     grams = np.full(n, min(len(words), width), np.uint64)
     for at in range(min(width, len(words))):
         grams = (grams ^ grams >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + single[at:at + n]
-    grams = (grams ^ grams >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    return np.unique(grams ^ grams >> np.uint64(32))
-
-
-def _ordered(grams: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """The n-grams as numbers in global order: how common they are in the top byte, then their hash."""
-    common = ranks[(grams & np.uint64(len(ranks) - 1)).astype(np.int64)].astype(np.uint64)
-    return np.sort(common << np.uint64(55) | grams >> np.uint64(9)).astype(np.int64)
+    return np.unique(_mixed(grams))
 
 
-def _lists(parts: list[np.ndarray]) -> pa.ListArray:
-    ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *parts])))
+def parts(grams: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of the parts of a set: sets that link have one in common.
 
+    Two linked sets meet in the size range of the larger one, so a set close to
+    the end of its range is also dealt into the parts of the next.
+    """
+    found, n = [], len(grams)
+    level = int(np.log(max(n, 1)) / np.log(SIZE_STEP))
+    for at in (level - 1, level, level + 1, level + 2):
+        first, last = -(-SIZE_STEP**at // 1), -(-SIZE_STEP ** (at + 1) // 1) - 1
+        if not n or n > last or 100 * n < percent * first:
+            continue
+        differ = int(2 * last * (100 - percent)) // (100 + percent)
+        count = differ + 1 + _SPARE_PARTS
+        own = (grams % np.uint64(count)).astype(np.int64)
+        sums, filled = np.zeros(count, np.uint64), np.zeros(count, bool)
+        np.add.at(sums, own, grams)
+        filled[own] = True
+        keys = _mixed(sums + np.arange(1, count + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(at + 99))
+        found.append(keys[filled] if count - filled.sum() <= _SPARE_PARTS else keys)
+    return np.concatenate([np.empty(0, np.uint64), *found])
 
-def gram_ranks(docs: DataFrame, width: int = SHINGLE_WORDS) -> np.ndarray:
-    """How common the n-grams of each counter are in ``docs``, from 0 to 255 on a logarithmic scale."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, hashes = np.zeros(COUNTERS, np.int64), _Hashes()
-        for batch in batches:
-            seen = [gram_set(text.as_py(), width, hashes) for text in batch.column("text")]
-            at = np.concatenate([np.empty(0, np.uint64), *seen]) & np.uint64(COUNTERS - 1)
-            counts += np.bincount(at.astype(np.int64), minlength=COUNTERS)
-        rows = pa.FixedSizeListArray.from_arrays(pa.array(counts), _COLUMNS).cast(pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(rows), dtype=np.int32)), rows], ["row", "counts"])
 
-    total = np.zeros((COUNTERS // _COLUMNS, _COLUMNS))
-    sums = [F.sum(F.get("counts", F.lit(i))).alias(f"c{i}") for i in range(_COLUMNS)]
-    for row in docs.select("text").mapInArrow(count, "row int, counts array<long>").groupBy("row").agg(*sums).toLocalIterator():
-        total[row[0]] = row[1:]
-    return np.minimum(4 * np.log2(1 + total.ravel()), 255).astype(np.uint8)
+def _lists(rows: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.uint64), *rows]).view(np.int64)))
 
 
 def link_sets(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
@@ -156,7 +160,7 @@ def _members(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, int, np
     """``(shard, id, set)`` of every row."""
     for batch in batches:
         lists = batch.column("grams")
-        ends, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+        ends, values = lists.offsets.to_numpy(), lists.values.to_numpy().view(np.uint64)
         keys = zip(*(batch.column(c).to_pylist() for c in ("hub", "one", "other")))
         for row, (key, doc) in enumerate(zip(keys, batch.column("id").to_pylist())):
             yield key, doc, values[ends[row]:ends[row + 1]]
@@ -174,27 +178,25 @@ def link_texts(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCE
     ship_package(spark)
     checkpoint_root(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    ranks = spark.sparkContext.broadcast(gram_ranks(texts, width))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _Hashes()
         for batch in batches:
-            sizes, digests, heads = [], [], []
+            sizes, digests, keys = [], [], []
             for text in batch.column("text"):
                 grams = gram_set(text.as_py(), width, hashes)
                 sizes.append(len(grams))
                 digests.append(xxhash.xxh128_digest(grams.tobytes()))
-                # A linked set holds at least `percent` of these n-grams, so it misses no more than the rest.
-                heads.append(_ordered(grams, ranks.value)[:len(grams) - -(-percent * len(grams) // 100) + 1])
+                keys.append(parts(grams, percent))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                                              _lists(heads)], ["doc_id", "n", "digest", "head"])
+                                              _lists(keys)], ["doc_id", "n", "digest", "parts"])
 
-    marked = texts.mapInArrow(describe, "doc_id long, n long, digest binary, head array<long>").checkpoint()
+    marked = texts.mapInArrow(describe, "doc_id long, n long, digest binary, parts array<long>").checkpoint()
     sets = marked.where("n > 0 and doc_id is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("head").alias("head")).checkpoint()
-    heads = sets.select("id", "n", F.explode("head").alias("gram"))
-    hubs = heads.groupBy("gram").agg(F.min("id").alias("hub"), F.count("*").alias("sets")).where("sets > 1").drop("sets")
-    near = heads.join(hubs, "gram").select("hub", "id", "n").distinct().checkpoint()
+        F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("parts").alias("parts")).checkpoint()
+    dealt = sets.select("id", "n", F.explode("parts").alias("part"))
+    hubs = dealt.groupBy("part").agg(F.min("id").alias("hub"), F.count("*").alias("sets")).where("sets > 1").drop("sets")
+    near = dealt.join(hubs, "part").select("hub", "id", "n").distinct().checkpoint()
     # A group too large for one tree is dealt into blocks, and every two blocks meet in a shard.
     blocks = near.groupBy("hub").agg(F.ceil(F.sum("n") / F.lit(shard_grams / 2)).cast("int").alias("blocks"), F.count("*").alias("sets"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
@@ -207,7 +209,7 @@ def link_texts(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCE
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _Hashes()
         for batch in batches:
-            grams = _lists([_ordered(gram_set(t.as_py(), width, hashes), ranks.value) for t in batch.column("text")])
+            grams = _lists([gram_set(t.as_py(), width, hashes) for t in batch.column("text")])
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("shards"), grams], ["id", "shards", "grams"])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -72,3 +72,14 @@ def test_odd_rows(spark):
     assert found == sorted([(5, 2, 3), (3, 2, 3), (3, 2, 3), (9, 0, 9), (8, 0, 8), (0, 2, 3), (0, 1, None), (12, 1, 11), (11, 1, 11),
                             (20, 59_998, 20), (21, 59_999, 20), (22, 1, 22)], key=str)
     assert shingle_join.link_texts(docs.limit(0)).collect() == []
+
+
+def test_linked_sets_have_a_part_in_common():
+    draw = np.random.default_rng(7)
+    for n in [*range(1, 80), 300, 301, 2000] * 6:
+        grams = draw.integers(0, 1 << 64, n + n // 3 + 2, np.uint64)
+        lost = draw.integers(0, n // 10 + 1)
+        more = next(m for m in range(n, -1, -1) if 100 * (n - lost) >= 90 * (n + m)) if 100 * (n - lost) >= 90 * n else None
+        if more is not None:
+            a, b = np.sort(grams[:n]), np.sort(grams[lost:n + min(more, n // 3 + 2)])
+            assert set(shingle_join.parts(a, 90).tolist()) & set(shingle_join.parts(b, 90).tolist())
