@@ -1,9 +1,9 @@
 """Packing documents into training sequences of several permitted lengths.
 
-A sequence is opened for the longest piece left.  Every permitted length that
-holds the piece is filled on trial, each time with the longest piece that still
-fits, and the length with the lowest cost per token wins.  At the end every
-sequence shrinks to the shortest permitted length that holds its contents.
+Pieces are placed from the longest to the shortest, each in the open sequence with
+the least room that holds it.  If none does, a sequence opens with the permitted
+length that costs least per token, as far as the pieces left can fill it.  At the
+end every sequence shrinks to the shortest permitted length that holds its contents.
 Pieces are packed in blocks of bounded size, so tasks run apart and stream.
 """
 
@@ -28,52 +28,27 @@ BLOCK_ROWS = 50_000
 
 def pack(lengths: list[int], capacities: tuple[int, ...] = CAPACITIES, overhead: int = OVERHEAD) -> list[tuple[int, list[int]]]:
     """Sequences ``(capacity, positions in lengths)``; no length may exceed the largest capacity."""
-    sizes = sorted(capacities)
-    waiting: list[list[int]] = [[] for _ in range(sizes[-1] + 1)]
-    for i in sorted(range(len(lengths)), reverse=True):
-        waiting[lengths[i]].append(i)
-    lower = list(range(sizes[-1] + 1))  # the longest length, this one or below, that may have pieces
-
-    def longest(room: int) -> int:
-        at = room
-        while at >= 0 and lower[at] != at:
-            at = lower[at]
-        while room >= 0 and lower[room] != at:
-            lower[room], room = at, lower[room]
-        return at
-
-    for n, pieces in enumerate(waiting):
-        if not pieces:
-            lower[n] = n - 1
-
-    def fill(capacity: int) -> dict[int, int]:
-        used, room, at = {}, capacity, longest(capacity)
-        while at >= 0:
-            fit = len(waiting[at]) - used.get(at, 0)
-            take = min(fit, room // at) if at else fit
-            if take:
-                used[at] = used.get(at, 0) + take
-                room -= take * at
-            at = longest(min(room, at - 1)) if at else -1
-        return used
-
-    packed = []
-    while (top := longest(sizes[-1])) >= 0:
-        trials = [(size, fill_up(fill, size)) for size in sizes if size >= top]
-        _, used = min(trials, key=lambda t: ((t[0] + overhead) / max(t[1][1], 1), -t[0]))
-        contents = []
-        for length, n in used[0].items():
-            contents += [waiting[length].pop() for _ in range(n)]
-            if not waiting[length]:
-                lower[length] = length - 1
-        packed.append((next(size for size in sizes if size >= used[1]), contents))
-    return packed
-
-
-def fill_up(fill, size: int) -> tuple[dict[int, int], int]:
-    """A trial filling and its tokens."""
-    used = fill(size)
-    return used, sum(length * n for length, n in used.items())
+    sizes, left = sorted(capacities), sum(lengths)
+    contents: list[list[int]] = []
+    with_room: list[list[int]] = [[] for _ in range(sizes[-1] + 1)]
+    rooms = 0  # bit r is set while a sequence has room r
+    for i in sorted(range(len(lengths)), key=lengths.__getitem__, reverse=True):
+        n = lengths[i]
+        if fitting := rooms >> n:
+            room = n + (fitting & -fitting).bit_length() - 1
+            at = with_room[room].pop()
+            if not with_room[room]:
+                rooms ^= 1 << room
+        else:
+            room = min((s for s in sizes if s >= n), key=lambda s: ((s + overhead) / max(min(s, left), 1), s))
+            at = len(contents)
+            contents.append([])
+        contents[at].append(i)
+        with_room[room - n].append(at)
+        rooms |= 1 << room - n
+        left -= n
+    used = [sum(lengths[i] for i in pieces) for pieces in contents]
+    return [(next(s for s in sizes if s >= n), pieces) for n, pieces in zip(used, contents)]
 
 
 def pack_documents(docs: DataFrame, capacities: tuple[int, ...] = CAPACITIES, overhead: int = OVERHEAD,

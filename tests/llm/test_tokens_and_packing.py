@@ -37,6 +37,21 @@ def test_sequences_hold_every_piece_once():
             assert used <= capacity and (capacity == 16 or used > capacity // 2)
 
 
+def test_one_capacity_gives_plain_best_fit():
+    draw = random.Random(5)
+    for _ in range(200):
+        lengths = [draw.randrange(1, 61) for _ in range(draw.randrange(1, 60))]
+        loads: list[int] = []
+        for n in sorted(lengths, reverse=True):
+            fits = [i for i, used in enumerate(loads) if used + n <= 60]
+            if fits:
+                loads[max(fits, key=loads.__getitem__)] += n
+            else:
+                loads.append(n)
+        packed = packing.pack(lengths, (60,))
+        assert sorted(sum(lengths[i] for i in pieces) for _, pieces in packed) == sorted(loads)
+
+
 def test_fitting_pieces_leave_no_waste():
     packed = packing.pack([40, 24, 32, 32, 50, 14], (32, 64), 2)
     assert sum(capacity for capacity, _ in packed) == 192
