@@ -64,10 +64,11 @@ def to_timestamp_iso(c: Column | str) -> Column:
 
     Accepts a ``T`` or a space between date and time, fractions of a second,
     and a ``Z``, ``+hh:mm`` or ``+hhmm`` zone.  Text without a zone is read as
-    UTC (the session zone).  A date or a time alone is invalid.
+    UTC, whatever zone the session has.  A date or a time alone is invalid.
     """
     text = F.trim(_col(c).cast("string"))
-    s = F.when(text.rlike(r"^\d{4}-\d{1,2}-\d{1,2}[T ]\d{1,2}:\d{1,2}"), text)
+    clock = r"^\d{4}-\d{1,2}-\d{1,2}[T ]\d{1,2}:\d{1,2}"
+    s = F.when(text.rlike(clock + r"(:\d{1,2}(\.\d*)?)?$"), F.concat(text, F.lit("Z"))).when(text.rlike(clock), text)
     return F.coalesce(
         s.try_cast("timestamp"),
         F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]XX")),

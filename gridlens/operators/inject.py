@@ -184,7 +184,7 @@ def add_excursions(
     both sides by a key that spreads even a single long series evenly.
     """
     offsets = excursion_offsets(df, idx, magnitude, shape, period, sigma, seed, keys)
-    joined = df.join(offsets, on=[*keys, idx], how="left")
+    joined = join_groups(df, offsets, [*keys, idx], "left")
     x = nan_to_null(F.col(signal).cast("double"))
     return joined.withColumn(out or signal, x + F.coalesce(F.col("excursion"), F.lit(0.0))).drop("excursion")
 
@@ -228,9 +228,7 @@ def inject_attack_mix(
     draw = uniform(seed, "attack_start", *keys, idx)
     lengths = _series_lengths(df, keys, idx)
     candidates = (
-        df.select(*keys, idx)
-        .withColumn("__u", draw)
-        .join(lengths, on=list(keys))
+        join_groups(df.select(*keys, idx).withColumn("__u", draw), lengths, keys)
         .withColumn("__k", F.floor(F.col("__n") * F.lit(float(ratio))).cast("long"))
     )
     ranked = rank_by_draw(candidates, keys, "__u", idx, name="__r", limit="__k")
@@ -280,7 +278,7 @@ def inject_attack_mix(
     kind_name = F.lit("normal")
     for number in reversed(range(len(ATTACK_KINDS))):
         kind_name = F.when(F.col("__kind") == number, F.lit(ATTACK_KINDS[number])).otherwise(kind_name)
-    joined = df.join(per_row, on=[*keys, idx], how="left")
+    joined = join_groups(df, per_row, [*keys, idx], "left")
     x = F.col(signal).cast("double")
     return joined.withColumns(
         {

@@ -234,7 +234,7 @@ def _split_islands(rows: DataFrame, keys: Sequence[str], order: Sequence[str], t
     blocks = blocks.withColumn(
         "__run_before", F.coalesce(F.sum(F.col("__bopens") - F.col("__cont")).over(earlier), F.lit(0))
     ).select(*keys, "__ib", "__enter", "__cont", "__run_before")
-    joined = local.join(blocks, on=[*keys, "__ib"])
+    joined = series.join_groups(local, blocks, [*keys, "__ib"])
     after_first_label = F.col("__lstate").isNotNull()
     return joined.withColumns(
         {

@@ -147,11 +147,11 @@ def order_block(df: DataFrame, column: str, width: float) -> Column:
     return F.floor(order_units(df, column) / F.lit(float(width))).cast("long")
 
 
-def join_groups(df: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_groups(df: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``df`` with the columns of its group; ``groups`` has one row per key, and null keys match like any value."""
     right = groups.withColumnsRenamed({k: f"__group_{k}" for k in keys})
     same = [F.col(k).eqNullSafe(F.col(f"__group_{k}")) for k in keys]
-    return df.join(right, same, "inner").drop(*[f"__group_{k}" for k in keys])
+    return df.join(right, same, how).drop(*[f"__group_{k}" for k in keys])
 
 
 def split_positions(

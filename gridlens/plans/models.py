@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,12 +47,15 @@ def load_model(path: str) -> PipelineModel:
 
 
 def _stored(spark: SparkSession, data_dir: str, name: str, fit) -> str:
-    """The stored model's path, fitting and saving it first when it is not there yet."""
+    """The stored model's path, fitting and saving it first when nothing is stored there yet."""
     path = model_path(spark, data_dir, name)
     try:
-        PipelineModel.load(path)
-    except Exception:
-        fit().write().overwrite().save(path)
+        spark.read.text(os.path.join(path, "metadata"))
+    except AnalysisException as err:
+        # Any other failure may pass, so it must not replace a stored model.
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        fit().write().save(path)
     return path
 
 
@@ -133,10 +138,24 @@ def forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(_forest_split(spark, data_dir).filter(F.col("split") == "test"))
 
 
+def importance_path(path: str) -> str:
+    """Where a training job writes the feature importances of the model at ``path``."""
+    return f"{path.rstrip('/')}-importance"
+
+
+def _save_with_importance(model: PipelineModel, features: Sequence[str], path: str) -> None:
+    spark = SparkSession.active()
+    model.write().overwrite().save(path)
+    train.feature_importance(model, features, spark).coalesce(1).write.mode("overwrite").parquet(importance_path(path))
+
+
 def train_forest_detector(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Train the forest, save it (to ``out_path`` when given) and report hold-out quality."""
+    """Train the forest, save it (to ``out_path`` when given) and report hold-out quality.
+
+    The importance of every feature is written beside the model, at ``importance_path``.
+    """
     path = out_path or model_path(spark, data_dir, "forest")
-    fit_forest(spark, data_dir).write().overwrite().save(path)
+    _save_with_importance(fit_forest(spark, data_dir), detect.FOREST_FEATURES, path)
     held = load_model(path).transform(_forest_split(spark, data_dir).filter(F.col("split") == "test"))
     return train.classification_report(held).select(*REPORT_COLUMNS)
 
@@ -167,9 +186,9 @@ def boosted_model_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def train_boosted_detector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the boosted model, save it and report hold-out quality."""
+    """Train the boosted model, save it with its feature importances and report hold-out quality."""
     path = model_path(spark, data_dir, "boosted")
-    fit_boosted(spark, data_dir).write().overwrite().save(path)
+    _save_with_importance(fit_boosted(spark, data_dir), detect.BOOSTED_FEATURES, path)
     held = load_model(path).transform(_boosted_split(spark, data_dir).filter(F.col("split") == "test"))
     return train.classification_report(held).select(*REPORT_COLUMNS)
 

@@ -55,7 +55,7 @@ def replay_frame(
     df = feat.trend_features(df, "value", keys=keys)
     df = detect.detect_forest(df, models.load_model(models.forest_model_path(spark, data_dir)), signal="Hz_adjusted")
     df = detect.detect_boosted(df, models.load_model(models.boosted_model_path(spark, data_dir)), signal="Hz_adjusted")
-    df = detect.detect_svm(df, models.load_model(models.svm_model_path(spark, data_dir)), gate="Hz_adjusted")
+    df = detect.detect_svm(df, models.load_model(models.svm_model_path(spark, data_dir)), gate="x")
     df = df.withColumn("is_anom_lstm", F.lit(0))
     df = detect.ensemble_vote(df)
     return df.withColumns({"moving_avg_frequency_hz": F.col("ma60"), "moving_std_frequency_hz": F.col("ms60")})

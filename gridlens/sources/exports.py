@@ -81,8 +81,8 @@ def conform_columns(
 
 
 def parse_export_time(text: Column) -> Column:
-    """Local time with a zone (``-06:00``, ``-0600`` or ``Z``) to UTC, cut to whole seconds."""
-    return F.date_trunc("second", to_timestamp_iso(text))
+    """Local time with a zone (``-06:00``, ``-0600`` or ``Z``) to UTC, cut to whole seconds; null without a zone."""
+    return F.date_trunc("second", to_timestamp_iso(F.when(F.trim(text).rlike(r":\d.*(Z|[+-]\d{2}:?\d{2})$"), text)))
 
 
 def _parsed(conformed: DataFrame) -> DataFrame:

@@ -41,6 +41,8 @@ def read_run_logs(log: DataFrame, file: str = "source_file") -> DataFrame:
     missing = [c for c in (*REQUIRED_COLUMNS, "line_no") if c not in log.columns]
     if missing:
         raise ValueError(f"run log lacks required columns: {', '.join(missing)}")
+    if log.isEmpty():
+        raise ValueError("run log has no rows from any file")
     typed = log.withColumnRenamed(file, "file").withColumns(
         {c: to_flag(F.col(c)) for c in FLAG_TEXT_COLUMNS}
     ).withColumns(

@@ -171,7 +171,7 @@ def test_split_segments_and_latency_equal_plain(spark, monkeypatch):
     rnd = random.Random(5)
     rows, line = [], 0
     t0 = datetime(2024, 5, 1)
-    for node, n in (("hot", 700), ("a", 60)):
+    for node, n in (("hot", 700), ("a", 60), (None, 80)):
         label = 0
         for i in range(n):
             line += 1

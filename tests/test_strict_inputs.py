@@ -5,17 +5,20 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridlens.functions.coerce import to_timestamp_iso
 from gridlens.operators.series import split_positions, with_position
+from gridlens.sources.exports import parse_export_time
 from gridlens.sources.messages import encode_messages, route_alerts, route_telemetry
-from gridlens.sources.run_logs import LOG_FILE_COLUMNS, read_run_log_files
+from gridlens.sources.run_logs import LOG_FILE_COLUMNS, read_run_log_files, read_run_logs
 from gridlens.sources.sinks import write_table
 
 # Payloads made up for the test.
 GOOD = ['{"power_kw":1}', '{"power_kw":1}\n', '\t {"power_kw":1} ', "{}"]
-BAD = ["{'power_kw':1}", '{"power_kw":1}{"a":2}', '{"power_kw":1} x}', '{"power_kw":1},{"a":2}', "[1]", "[{}]", "1", "null", "", "{"]
+BAD = ["{'power_kw':1}", '{"power_kw":1}{"a":2}', '{"power_kw":1} x}', '{"power_kw":1},{"a":2}', "[1]", "[{}]", "1", "null", "", "{",
+       '{"power_kw":1}]', '{"power_kw":1}] junk', '{"power_kw":NaN}', '{"power_kw":1},{}]']
 
 
 def _messages(spark, rows):
@@ -40,6 +43,24 @@ def test_times_need_a_date_and_a_clock(spark):
     assert [r[0] for r in rows] == [False, False, False, True, True]
 
 
+def test_times_without_a_zone_are_utc_in_any_session(spark):
+    texts = spark.createDataFrame([("2024-03-02 00:00:05",), ("2024-03-02T00:00:05.0",), ("2024-03-02 00:00:05Z",), ("2024-03-01 19:00:05-05:00",)], "t string")
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert {r[0] for r in texts.select(F.unix_seconds(to_timestamp_iso("t"))).collect()} == {1709337605}
+            export = texts.select(F.unix_seconds(parse_export_time(F.col("t")))).collect()
+            assert [r[0] for r in export] == [None, None, 1709337605, 1709337605]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_a_run_log_without_rows_fails(spark, sf0001):
+    log = spark.read.parquet(os.path.join(sf0001, "run_log.parquet"))
+    with pytest.raises(ValueError, match="no rows"):
+        read_run_logs(log.limit(0))
+
+
 def test_encoded_times_are_utc_in_any_session(spark):
     df = spark.sql("select timestamp'2024-03-01 00:00:00Z' + make_interval(0,0,0,0,0,0, s) as ts, 'n' as node_id, 's' as stream_id "
                    "from values (0.0), (1.25), (-0.5) as t(s)")
