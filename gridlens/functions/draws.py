@@ -10,6 +10,8 @@ outside Spark.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,12 @@ def uniform(seed: int, tag: str, *parts: Column | str) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(_SCALE)
 
 
+def draw(seed: int, tag: str, *parts: object) -> float:
+    """The draw of :func:`uniform` for plain values, for functions that run in Python workers."""
+    text = "|".join(["" if p is None else str(p) for p in (seed, tag, *parts)])
+    return int(hashlib.md5(text.encode()).hexdigest()[:8], 16) / _SCALE
+
+
 def uniform_int(seed: int, tag: str, low: int, high: int, *parts: Column | str) -> Column:
     """An integer drawn uniformly from ``low`` to ``high`` inclusive."""
     span = high - low + 1
