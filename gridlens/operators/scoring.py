@@ -71,25 +71,31 @@ def confusion_metrics(df: DataFrame, truth: str, flag: str, by: Sequence[str]) -
 def score_summary(log: DataFrame, file: str = "file", truth: str = "gt_anomaly") -> DataFrame:
     """Per file and model: confusion counts, rates, sizes and label rates.
 
-    One ``groupBy(file)`` computes the cells of all five models at once (with
-    partial aggregation before the shuffle); the models are then unpivoted.
+    Rows are first summed up per file and series, with the cells of all five
+    models at once and partial aggregation before the shuffle.  Distinct streams
+    and nodes are then counted over series, not rows, and the models unpivoted.
     ``rows`` counts every row of the file; ``accuracy`` is over all rows.
     ``run_id`` is the run id of the file's lowest line.
     """
     t = F.col(truth)
     aggs = [
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("stream_id").alias("streams"),
-        F.count_distinct("node_id").alias("nodes"),
-        F.avg(t.cast("double")).alias("gt_rate"),
-        F.min_by("run_id", "line_no").alias("run_id"),
+        F.sum(t).alias("__truths"),
+        F.count(t).alias("__known"),
+        F.min(F.when(F.col("line_no").isNotNull(), F.struct("line_no", "run_id"))).alias("__first"),
     ]
     for model, col in MODEL_FLAGS:
         p = F.col(col)
         for cell, expr in confusion_cells(t, p).items():
             aggs.append(expr.alias(f"{model}__{cell}"))
-        aggs.append(F.avg(p.cast("double")).alias(f"{model}__pred_rate"))
-    wide = log.groupBy(file).agg(*aggs)
+        aggs += [F.sum(p).alias(f"{model}__flags"), F.count(p).alias(f"{model}__judged")]
+    series_rows = log.groupBy(file, "stream_id", "node_id").agg(*aggs)
+    counts = [c for c in series_rows.columns if c not in (file, "stream_id", "node_id", "__first")]
+    wide = series_rows.groupBy(file).agg(
+        F.count_distinct("stream_id").alias("streams"), F.count_distinct("node_id").alias("nodes"),
+        F.min("__first").alias("__first"), *[F.sum(c).alias(c) for c in counts],
+    ).withColumns({"run_id": F.col("__first.run_id"), "gt_rate": F.try_divide("__truths", "__known")} | {
+        f"{model}__pred_rate": F.try_divide(f"{model}__flags", f"{model}__judged") for model, _ in MODEL_FLAGS})
     per_model = [
         F.struct(
             F.lit(model).alias("model"),

@@ -23,6 +23,7 @@ from gridlens.operators import features as feat
 from gridlens.operators import inject
 from gridlens.operators import train
 from gridlens.operators.scoring import confusion_metrics
+from gridlens.operators.sequence import SequenceWeights, flag_sequences
 from gridlens.operators.series import ordered_lag, with_position
 from gridlens.plans.telemetry import telemetry
 from gridlens.session import checkpoint_root
@@ -250,17 +251,10 @@ def detect_svm(spark: SparkSession, data_dir: str, path: str | None = None) -> D
 
 
 def detect_sequence(spark: SparkSession, data_dir: str, path: str | None = None, length: int = 240) -> DataFrame:
-    """``is_anom_lstm`` from the saved sequence model over each device's last 240 feature vectors."""
-    from pyspark.ml.functions import array_to_vector
-
-    model = load_model(path or sequence_model_path(spark, data_dir, length))
-    windows = feat.sequence_windows(feat.horizon_features(telemetry(spark, data_dir), "x"), feat.SEQUENCE_FEATURES, length)
-    full = F.col("window").isNotNull()
-    empty = F.array_repeat(F.lit(0.0), length * len(feat.SEQUENCE_FEATURES))
-    dense = F.transform(F.coalesce(F.col("window"), empty), lambda v: F.coalesce(v, F.lit(0.0)))
-    scored = model.transform(windows.withColumn("features", array_to_vector(dense)))
-    flag = F.when(full, F.col("prediction").cast("int")).otherwise(F.lit(0)).cast("int")
-    return scored.select("seq", flag.alias("is_anom_lstm"))
+    """``is_anom_lstm`` from the saved sequence model over each device's last ``length`` feature vectors."""
+    model = SequenceWeights.of(load_model(path or sequence_model_path(spark, data_dir, length)))
+    rows = feat.horizon_features(telemetry(spark, data_dir), "x").select("seq", "ts", "node_id", *feat.SEQUENCE_FEATURES)
+    return flag_sequences(rows, model).select("seq", "is_anom_lstm")
 
 
 def detect_with_saved_models(
@@ -269,17 +263,21 @@ def detect_with_saved_models(
     forest: str | None = None,
     boosted: str | None = None,
     svm: str | None = None,
+    sequence: str | None = None,
 ) -> DataFrame:
     """Forest, boosted and linear flags plus the vote, 3-of-4 ensemble and severity per reading.
 
-    The sequence flag is 0 here (no sequence model is passed); use
-    :func:`detect_sequence` to add one.
+    The sequence flag is 0 unless the path of a ``sequence`` model is given.
     """
     df = _features(spark, data_dir)
     df = detect.detect_forest(df, load_model(forest or forest_model_path(spark, data_dir)))
     df = detect.detect_boosted(df, load_model(boosted or boosted_model_path(spark, data_dir)))
     df = detect.detect_svm(df, load_model(svm or svm_model_path(spark, data_dir)), gate="x")
-    df = df.withColumn("is_anom_lstm", F.lit(0))
+    if sequence is None:
+        df = df.withColumn("is_anom_lstm", F.lit(0))
+    else:
+        df = flag_sequences(df, SequenceWeights.of(load_model(sequence)))
+        df = df.withColumn("is_anom_lstm", F.when(F.col("x").isNotNull(), F.col("is_anom_lstm")).otherwise(0))
     return detect.ensemble_vote(df).select(
         "seq", "node_id", "is_anom_rf", "is_anom_xgb", "is_anom_svm", "is_anom_lstm", "vote_sum", "ensemble_3of4", "severity"
     )

@@ -13,7 +13,6 @@ the features with the model's weights, and no window is ever stored or sent.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gridlens.operators import detect
-from gridlens.operators.features import SEQUENCE_FEATURES, deviation_features
+from gridlens.operators.features import deviation_features
+from gridlens.operators.sequence import SequenceWeights
 
 HORIZONS = (("ma60", 60), ("ma120", 120), ("ma180", 180), ("ma240", 240), ("ms60", 60), ("ms120", 120))
 LONGEST = 240
@@ -37,27 +37,6 @@ STATE_SCHEMA = "arrived long, before array<double>, recent array<double>"
 _ROWS = 4096
 
 
-class SequenceWeights(NamedTuple):
-    """A linear sequence model: one weight for every feature of every row of the window, oldest first."""
-
-    weights: np.ndarray
-    bias: float
-
-    @classmethod
-    def of(cls, model: PipelineModel) -> SequenceWeights:
-        """The weights of a fitted logistic regression over flattened windows."""
-        fitted = model.stages[-1]
-        return cls(fitted.coefficients.toArray().reshape(-1, len(SEQUENCE_FEATURES)), float(fitted.intercept))
-
-    def flags(self, features: np.ndarray) -> np.ndarray:
-        """1 where the window that ends at a row scores above one half; 0 while there is no full window."""
-        length, flags = len(self.weights), np.zeros(len(features), np.int32)
-        if len(features) >= length:
-            score = sum(np.correlate(features[:, i], self.weights[:, i], "valid") for i in range(features.shape[1])) + self.bias
-            flags[length - 1:] = score > 0
-        return flags
-
-
 def trailing(values: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Mean and sample deviation of the last ``length`` values at every value, over fewer at the start."""
     padded = np.concatenate((np.zeros(length - 1), values))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gridlens.plans import messages, run_logs, telemetry
+from gridlens.plans import messages, models, run_logs, telemetry
 
 
 def plan(df) -> str:
@@ -25,7 +25,14 @@ def test_feature_scan_prunes_columns(spark, sf001):
 def test_score_summary_single_aggregate_exchange(spark, sf001):
     text = plan(run_logs.score_run_logs(spark, sf001))
     assert "Python" not in text
-    assert text.count("Aggregate") >= 2
+    # Distinct counts expand the rows of a table with one row per series, never the log itself.
+    below = text[text.index("Expand"):]
+    assert "HashAggregate" in below or "SortAggregate" in below
+
+
+def test_sequence_flags_need_no_windows(spark, sf001):
+    text = plan(models.detect_sequence(spark, sf001))
+    assert "collect_list" not in text and text.count("Exchange hashpartitioning") == 1
 
 
 def test_routing_parses_each_payload_once(spark, sf001):
