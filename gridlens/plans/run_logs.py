@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from gridlens.operators import scoring
 from gridlens.operators.detect import ensemble_vote as vote
 from gridlens.session import scratch_path
+from gridlens.sources.log_lines import file_headers, read_log_lines
 from gridlens.sources.run_logs import RUN_LOG_COLUMNS, file_run_ids, read_run_logs
 from gridlens.sources.sinks import write_table
-from gridlens.sources.tables import RUN_LOG, read_table
+from gridlens.sources.tables import RUN_LOG, RUN_LOG_LINES, read_table
 
 EVENT_COLUMNS = (
     "run_id", "file", "stream_id", "node_id", "seg_id", "anomaly_type", "seg_len_samples", "seg_start_ts",
@@ -114,3 +115,37 @@ def confusion_by_node(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged readings per anomaly type, largest first."""
     return scoring.anomaly_distribution(read_table(spark, data_dir, RUN_LOG))
+
+
+LOG_FILE_ROW_COLUMNS = (
+    "file", "file_run_id", "run_id", "topic", "stream_id", "node_id", "reading_ts", "gt_anomaly", "anomaly_type",
+    "is_anom_rf", "is_anom_lstm", "is_anom_svm", "is_anom_xgb", "ensemble_3of4",
+)
+FOLDER_SCORE_COLUMNS = ("tp", "fp", "tn", "fn", "precision", "recall", "f1", "fpr", "segments", "detected")
+
+
+def read_run_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run-log files with differing headers as one typed table."""
+    return read_log_lines(read_table(spark, data_dir, RUN_LOG_LINES)).select(*LOG_FILE_ROW_COLUMNS)
+
+
+def score_run_log_folder(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Quality and detection delay of every detector per run-log file, files with a header only included.
+
+    The segments per model and the summary are written as two tables with a UTC
+    stamp in their names; the summary is returned as read back.
+    """
+    lines = read_table(spark, data_dir, RUN_LOG_LINES)
+    headers = file_headers(lines)
+    log, base = read_log_lines(lines, headers), out_path or scratch_path(spark, "folder_scores")
+    events = spark.read.parquet(write_table(scoring.detection_latency(log), f"{base}_events", fmt="parquet", stamp=True))
+    delays = events.groupBy("file", "model").agg(
+        F.count("*").alias("segments"), F.sum("detected").alias("detected"), F.avg("latency_seconds").alias("mean_latency_seconds"))
+    models = F.explode(F.array(*[F.lit(name) for name, _ in scoring.MODEL_FLAGS])).alias("model")
+    scores = headers.where(F.size("missing") == 0).select("file", models).join(
+        scoring.score_summary(log).select("run_id", "file", "model", "rows", *FOLDER_SCORE_COLUMNS[:-2]), ["file", "model"], "left"
+    ).join(delays, ["file", "model"], "left")
+    named = F.when(F.col("rows").isNull(), F.regexp_replace("file", r"\.csv$", "")).otherwise(F.col("run_id"))
+    summary = scores.fillna(0, subset=list(FOLDER_SCORE_COLUMNS)).select(
+        named.alias("run_id"), "file", "model", F.coalesce("rows", F.lit(0)).alias("rows"), *FOLDER_SCORE_COLUMNS, "mean_latency_seconds")
+    return spark.read.parquet(write_table(summary, f"{base}_summary", fmt="parquet", stamp=True))

@@ -16,6 +16,7 @@ BROKER_MESSAGES = "broker_messages"
 RUN_LOG = "run_log"
 INVERTER_EXPORT = "inverter_export"
 LABELLED_READINGS = "labelled_readings"
+RUN_LOG_LINES = "run_log_lines"
 
 
 def table_path(data_dir: str, name: str) -> str:
