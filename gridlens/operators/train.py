@@ -117,6 +117,27 @@ def with_weights(train: DataFrame, scheme: str, label: str = "label", out: str =
     return train.join(F.broadcast(w), on=label)
 
 
+# Rows of each class that an estimator learns from.  Trees keep all their nodes on the driver, and a forest
+# grows with its rows, so this bounds it.
+CLASS_ROWS = 2_000_000
+
+
+def bounded_rows(rows: DataFrame, label: str = "label", weight: str = "weight", class_rows: int = CLASS_ROWS) -> DataFrame:
+    """About ``class_rows`` rows of every class, drawn by a hash of their values.
+
+    Each kept row weighs as much more as its class has lost rows, so classes
+    keep their total weight; without a ``weight`` column one is added.  A class
+    with fewer rows stays whole.
+    """
+    shares = {r[label]: class_rows / r["count"] for r in rows.groupBy(label).count().collect() if r["count"] > class_rows}
+    share = F.lit(1.0)
+    for value, part in shares.items():
+        share = F.when(F.col(label) == value, F.lit(part)).otherwise(share)
+    own = F.col(weight) if weight in rows.columns else F.lit(1.0)
+    drawn = F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 32)) < share * (1 << 32)
+    return (rows.where(drawn) if shares else rows).withColumn(weight, own / share)
+
+
 def _fit(pipeline: Pipeline, rows: DataFrame, columns: Sequence[str]) -> PipelineModel:
     """Fit on only the needed columns, kept in memory (spilling to disk) for the estimator's many passes."""
     from pyspark import StorageLevel
@@ -124,7 +145,7 @@ def _fit(pipeline: Pipeline, rows: DataFrame, columns: Sequence[str]) -> Pipelin
     from gridlens.session import checkpoint_root
 
     checkpoint_root(rows.sparkSession)
-    kept = rows.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = bounded_rows(rows.select(*columns), columns[0]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return pipeline.fit(kept)
     finally:
@@ -182,7 +203,7 @@ def fit_sequence_model(train: DataFrame, window: str = "window", label: str = "l
 
     dense = F.transform(F.col(window), lambda v: F.coalesce(v, F.lit(0.0)))
     vec = train.filter(F.col(window).isNotNull()).withColumn("features", array_to_vector(dense))
-    estimator = LogisticRegression(featuresCol="features", labelCol=label, maxIter=max_iter, regParam=reg)
+    estimator = LogisticRegression(featuresCol="features", labelCol=label, weightCol="weight", maxIter=max_iter, regParam=reg)
     model = _fit(Pipeline(stages=[estimator]), vec, [label, "features"])
     return PipelineModel(stages=model.stages)
 

@@ -8,7 +8,9 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from gridlens.operators import train
 from gridlens.operators.monitor import ingest_delay, pivot_nodes
 from gridlens.operators.train import dataset_profile
 
@@ -90,3 +92,11 @@ def test_dataset_profile_matches_brute_force(spark):
     assert math.isclose(r.anomalous_share, anomalous / 200)
     empty = dataset_profile(df.limit(0)).collect()[0]
     assert (empty.rows, empty.normal, empty.anomalous, empty.anomalous_share) == (0, 0, 0, 0.0)
+
+
+def test_fitted_rows_are_bounded_and_classes_keep_their_weight(spark):
+    rows = spark.range(20_000).selectExpr("cast(id % 20 = 0 as double) as label", "id * 0.5 as x", "if(id % 20 = 0, 10.0d, 0.5d) as weight")
+    found = {r.label: r for r in train.bounded_rows(rows, class_rows=2_000).groupBy("label").agg(
+        F.count("*").alias("n"), F.sum("weight").alias("weight")).collect()}
+    assert found[1.0].n == 1_000 and found[1.0].weight == 10_000  # the small class stays whole
+    assert 1_800 < found[0.0].n < 2_200 and abs(found[0.0].weight - 9_500) < 950
