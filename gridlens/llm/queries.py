@@ -67,10 +67,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets in every document, by way of a fresh ledger of scanned blobs."""
+    """Secrets in every document, by way of a ledger of scanned blobs.
+
+    Documents come in two deliveries, and the second scans only texts that the
+    first did not hold.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    path = scratch_path(spark, "secret-ledger")
-    secrets.scan_unseen(docs).write.parquet(path)
+    path, early = scratch_path(spark, "secret-ledger"), F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
+    secrets.scan_unseen(docs.where(early)).write.parquet(f"{path}/delivery=1")
+    secrets.scan_unseen(docs.where(~early), spark.read.parquet(path)).write.parquet(f"{path}/delivery=2")
     found = secrets.findings(docs, spark.read.parquet(path))
     base = F.filter("spans", lambda s: s.kind.isin("assign", "access", "hex"))
     return found.select("doc_id", *[_count("spans", kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
