@@ -68,6 +68,23 @@ TEMPLATES = {
         "To the extent possible under law, the author has waived all copyright and related rights to this work. CC0 1.0 Universal license",
     ],
 }
+# Short names of the licences, as tags, package files and one-line notices give them.
+NAMES = {
+    "gpl": ["GPL-2.0-only", "GPL-3.0-or-later", "GNU GPL v3"],
+    "lgpl": ["LGPL-2.1-only", "LGPL-3.0-or-later"],
+    "agpl": ["AGPL-3.0-only", "AGPL-3.0-or-later"],
+    "apache": ["Apache-2.0"],
+    "mit": ["MIT"],
+    "bsd": ["BSD-2-Clause", "BSD-3-Clause"],
+    "mpl": ["MPL-2.0"],
+    "cc-by": ["CC-BY-4.0"],
+    "cc-by-sa": ["CC-BY-SA-4.0"],
+    "cc-by-nc": ["CC-BY-NC-4.0"],
+    "cc0": ["CC0-1.0"],
+}
+for _family, _names in NAMES.items():
+    for _name in _names:
+        TEMPLATES[_family] += [f"SPDX-License-Identifier: {_name}", f"License: {_name}", f"{_name} License", f"under the {_name} license"]
 # Paragraphs that speak of licences or rights without naming a family.
 OTHERS = [
     "All rights reserved. No part of this publication may be reproduced without permission of the publisher.",
