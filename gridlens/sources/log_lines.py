@@ -22,7 +22,8 @@ _REPORTED_FILES = 20
 def _cells(text: Column, width: int) -> Column:
     """The first ``width`` fields of a CSV line as written; an empty field is null."""
     parsed = F.from_csv(text, ", ".join(f"c{i} string" for i in range(width)), {"escape": '"'})
-    return F.transform(F.array(*[parsed[f"c{i}"] for i in range(width)]), lambda c: F.nullif(c, F.lit("")))
+    # As the one element of an array, a parsed line is read field by field without being parsed again for each.
+    return F.transform(F.array(parsed), lambda line: F.array(*[F.nullif(line[f"c{i}"], F.lit("")) for i in range(width)]))[0]
 
 
 def file_headers(lines: DataFrame) -> DataFrame:

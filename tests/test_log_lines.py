@@ -90,3 +90,11 @@ def test_folder_scores_equal_a_plain_count(spark, folder, scratch):
         caught = [d for d in delays if d is not None]
         assert (r.segments, r.detected) == (len(delays), len(caught))
         assert r.mean_latency_seconds == (pytest.approx(sum(caught) / len(caught)) if caught else None)
+
+
+def test_a_line_is_parsed_once_whatever_its_width(spark):
+    lines = [("f", 1, ",".join([*REQUIRED_COLUMNS, *"abcdef"])), ("f", 2, ",".join("1" * 19))]
+    df = spark.createDataFrame(lines, "source_file string, line_no long, text string")
+    heads = file_headers(df)
+    plan = heads._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_csv") + plan.count("csvtostructs") == 1
