@@ -20,10 +20,15 @@ _REPORTED_FILES = 20
 
 
 def _cells(text: Column, width: int) -> Column:
-    """The first ``width`` fields of a CSV line as written; an empty field is null."""
+    """The first ``width`` fields of a CSV line as written; an empty field is null.
+
+    The CSV parser starts afresh for every line, so only lines that quote or escape go through it.
+    """
     parsed = F.from_csv(text, ", ".join(f"c{i} string" for i in range(width)), {"escape": '"'})
     # As the one element of an array, a parsed line is read field by field without being parsed again for each.
-    return F.transform(F.array(parsed), lambda line: F.array(*[F.nullif(line[f"c{i}"], F.lit("")) for i in range(width)]))[0]
+    quoted = F.transform(F.array(parsed), lambda line: F.array(*[line[f"c{i}"] for i in range(width)]))[0]
+    fields = F.when(text.rlike(r'["\r\n\x00]'), quoted).otherwise(F.slice(F.split(text, ","), 1, width))
+    return F.transform(fields, lambda c: F.nullif(c, F.lit("")))
 
 
 def file_headers(lines: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ import random
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridlens.plans import run_logs
-from gridlens.sources.log_lines import file_headers, read_log_lines
+from gridlens.sources.log_lines import _cells, file_headers, read_log_lines
 from gridlens.sources.run_logs import REQUIRED_COLUMNS
 
 FLAGS = {"rf": "is_anom_rf", "lstm": "is_anom_lstm", "svm": "is_anom_svm", "xgb": "is_anom_xgb", "ens3of4": "ensemble_3of4"}
@@ -98,3 +99,11 @@ def test_a_line_is_parsed_once_whatever_its_width(spark):
     heads = file_headers(df)
     plan = heads._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_csv") + plan.count("csvtostructs") == 1
+
+
+def test_quoted_and_plain_lines_have_the_same_fields(spark):
+    texts = ["a,b,c", "a,,c,", ",,", "a", "", " a , b\\,c", "a,b,c,d,e", 'a,"b, ""x""",c', '"a",,"c"', '"a,b",c,d,e,f']
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", _cells(F.col("text"), 4).alias("cells"))
+    for text, cells in rows.collect():
+        want = [c or None for c in next(csv.reader([text]), [])][:4]
+        assert (cells + [None] * 4)[:4] == (want + [None] * 4)[:4], text
