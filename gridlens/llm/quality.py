@@ -2,7 +2,7 @@
 
 Every document is scored by the log-likelihood ratio of its hashed word
 n-grams (single words and neighbouring pairs) under two multinomials: one over
-a trusted sample, one over the whole corpus.  The sum is divided by the number
+all trusted text, one over the whole corpus.  The sum is divided by the number
 of n-grams, so long and short texts share one threshold.  Everything is a
 DataFrame expression; a text never leaves its row except as n-gram counts,
 which are summed before the shuffle into a fixed number of buckets.
@@ -19,13 +19,11 @@ from pyspark.sql import functions as F
 from gridlens.llm.text import words
 
 BUCKETS = 8192
-# Labelled rows used as the trusted sample; the corpus side always counts every document.
-TRUSTED_ROWS = 20_000
 # A document reads as untrusted when its mean log-likelihood ratio is this far below that of nearly all trusted ones.
 LOW_SHARE = 0.01
 MARGIN = 0.035
-# Trusted documents that this low percentile is estimated from; every document is judged by it.
-LIMIT_ROWS = 4_000
+# Decimals of the ratios whose percentile is taken, so that equal ones are counted together.
+RATIO_DECIMALS = 4
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = r"[#*$%&|<>]"
@@ -82,24 +80,21 @@ def _grams(buckets: int) -> Column:
     return F.transform(F.concat("_hashes", "_pairs"), lambda h: F.pmod(h, F.lit(buckets)).cast("int"))
 
 
-def _sample(trusted: DataFrame, rows: int) -> DataFrame:
-    """At most ``rows`` trusted ids, drawn by hash."""
-    return (trusted.select("doc_id").where("doc_id is not null").distinct()
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).withColumn("_trusted", F.lit(1)))
+def _ids(trusted: DataFrame) -> DataFrame:
+    """The distinct trusted ids."""
+    return trusted.select("doc_id").where("doc_id is not null").distinct()
 
 
-def gram_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
-                trusted_rows: int = TRUSTED_ROWS) -> list[float]:
+def gram_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
     """Per n-gram bucket, the log ratio of its probability in trusted text to that in the corpus.
 
-    ``trusted`` holds the ``doc_id`` of trusted documents; at most
-    ``trusted_rows`` of them, drawn by hash, form the trusted multinomial.
-    Corpus counts cover every row of ``docs``.  Counts start at one, so unseen
+    ``trusted`` holds the ``doc_id`` of trusted documents, which all count for
+    the trusted multinomial.  Corpus counts cover every row of ``docs``.  Counts start at one, so unseen
     buckets are neutral; without a trusted row every ratio is 0.
     """
     counts = (
         _hashed(docs.select("doc_id", "text")).select("doc_id", _grams(buckets).alias("_grams"))
-        .join(F.broadcast(_sample(trusted, trusted_rows)), "doc_id", "left")
+        .join(_ids(trusted).withColumn("_trusted", F.lit(1)), "doc_id", "left")
         .select(F.explode_outer("_grams").alias("bucket"), F.coalesce("_trusted", F.lit(0)).alias("t"))
         .where("bucket is not null")
         .groupBy("bucket").agg(F.count("*").alias("n"), F.sum("t").alias("t"))
@@ -115,16 +110,16 @@ def gram_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
     return [math.log(t / n) + shift for t, n in zip(target, corpus)]
 
 
-def least_ratio(docs: DataFrame, trusted: DataFrame, ratios: list[float], trusted_rows: int = LIMIT_ROWS) -> float:
-    """The ratio a document needs: ``MARGIN`` below the low percentile of the trusted sample.
+def least_ratio(docs: DataFrame, trusted: DataFrame, ratios: list[float]) -> float:
+    """The ratio a document needs: ``MARGIN`` below the low percentile of all trusted documents.
 
     Only trusted documents that pass the base rules count, since short texts
     score unevenly.  Without any there is no limit.
     """
-    sample = docs.select("doc_id", "text").join(F.broadcast(_sample(trusted, trusted_rows)), "doc_id", "left_semi")
+    known = docs.select("doc_id", "text").join(_ids(trusted), "doc_id", "left_semi")
     # A filter on the base rules would split and hash every text again.
-    passed = F.when(~F.col("base_failed"), F.col("ratio"))
-    low = judge(sample, ratios).agg(F.percentile(passed, F.lit(LOW_SHARE))).first()[0]
+    passed = F.when(~F.col("base_failed"), F.round("ratio", RATIO_DECIMALS))
+    low = judge(known, ratios).agg(F.percentile(passed, F.lit(LOW_SHARE))).first()[0]
     return -math.inf if low is None else low - MARGIN
 
 

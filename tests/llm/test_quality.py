@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from gridlens.llm import quality
 
 
@@ -62,3 +64,13 @@ def test_limit_parts_held_out_documents(spark, data_root):
     rows = judged.join(labels.where(f"quality = 0 or {held}"), "doc_id").select("quality", "kept").collect()
     good, junk = ([r.kept for r in rows if r.quality == q] for q in (1, 0))
     assert sum(good) >= 0.99 * len(good) and sum(junk) <= 0.01 * len(junk)
+
+
+def test_the_limit_comes_from_every_trusted_document(spark):
+    text = F.expr("array_join(transform(sequence(1, 60), i -> concat('w', pmod(hash(id, i), 1000))), ' ')")
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    draw = random.Random(2)
+    ratios = [draw.gauss(0, 1) for _ in range(64)]
+    scores = sorted(r.ratio for r in quality.judge(docs, ratios).where("not base_failed").collect())
+    assert len(scores) == 6000
+    assert abs(quality.least_ratio(docs, docs, ratios) + quality.MARGIN - scores[60]) < 1e-3
