@@ -1,8 +1,8 @@
 """Benchmark passages in a corpus, verbatim or paraphrased, by latent semantic retrieval.
 
 Texts are cut into overlapping passages, weighted by TF-IDF over hashed words
-and projected on the leading singular vectors of a bounded sample of the corpus
-and of the benchmark, found by a randomised decomposition: every task adds up its
+and projected on the leading singular vectors of the whole corpus and of the
+benchmark, found by a randomised decomposition: every task adds up its
 own part, and only sums of fixed size leave it.  All passages of all texts are searched.  Passages whose projection is close to that of a
 benchmark item are candidates; a longest common subsequence of words then
 confirms them, and a paraphrase must also hold the item's answer.
@@ -34,8 +34,6 @@ ANSWER_SHARE = 0.6
 # Passages start and end at multiples of so many words.
 UNIT = 4
 FIT_WORDS = 64
-# Documents, on average, whose passages the latent vectors are fitted on, beside the benchmark's own.
-FIT_DOCS = 10_000
 # Shorter items say too little: a single name would be found in every document that mentions it.
 LEAST_WORDS = 5
 BLOCK_ITEMS = 2000
@@ -130,10 +128,9 @@ def fit(docs: DataFrame, rank: int = RANK, seed: int = 11) -> np.ndarray:
     return (vectors / np.maximum(sizes, 1e-6 * sizes[0]) * weights[:, None] * sizes[0]).astype(np.float32)
 
 
-def fitting_texts(docs: DataFrame, benchmark: DataFrame, size: int = FIT_DOCS) -> DataFrame:
-    """The benchmark's texts and about ``size`` of the documents, drawn by a hash of their ids."""
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(max(docs.count(), 1))) < size
-    return docs.where(F.col("doc_id").isNotNull() & drawn).select("text").union(benchmark.select("text"))
+def fitting_texts(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The texts of all documents and of the benchmark."""
+    return docs.select("text").union(benchmark.select("text"))
 
 
 def short_items(benchmark: DataFrame) -> DataFrame:

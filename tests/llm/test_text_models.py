@@ -55,8 +55,8 @@ def test_short_items_are_reported_not_searched(spark):
 def test_latent_vectors_come_from_a_bounded_sample(spark):
     docs = spark.range(5000).selectExpr("id as doc_id", "concat('text ', id) as text")
     bench = spark.createDataFrame([(1, "an item")], "item_id long, text string")
-    texts = [r.text for r in leaks.fitting_texts(docs, bench, 500).collect()]
-    assert "an item" in texts and 400 < len(texts) < 600
+    texts = [r.text for r in leaks.fitting_texts(docs, bench).collect()]
+    assert sorted(texts) == sorted(["an item", *(f"text {i}" for i in range(5000))])
     assert leaks.fitting_texts(docs, bench).count() == 5001
 
 
