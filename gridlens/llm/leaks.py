@@ -110,10 +110,11 @@ def fit(docs: DataFrame, rank: int = RANK, seed: int = 11) -> np.ndarray:
     probe = (draws * weights[:, None]).astype(np.float32)
 
     def ranged(table: np.ndarray, buckets: np.ndarray, sizes: np.ndarray) -> None:
-        seen = np.add.reduceat(probe.take(buckets, axis=0), np.cumsum(sizes) - sizes, axis=0)
-        order = np.argsort(buckets, kind="stable")
-        present, starts = np.unique(buckets[order], return_index=True)
-        table[present] += np.add.reduceat(seen.take(np.repeat(np.arange(len(sizes)), sizes)[order], axis=0), starts, axis=0)
+        # Passages that lie together share most of their words, so their counts make a small dense table.
+        present, place = np.unique(buckets, return_inverse=True)
+        cells = np.repeat(np.arange(len(sizes)) * len(present), sizes) + place
+        counts = np.bincount(cells, minlength=len(sizes) * len(present)).astype(np.float32).reshape(len(sizes), -1)
+        table[present] += counts.T @ (counts @ probe[present])
 
     # One pass gives the singular vectors and values: the range is solved against its own probe.
     found = _sums(docs, rank, ranged) * weights[:, None]
