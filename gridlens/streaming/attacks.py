@@ -18,6 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gridlens.functions.draws import draw
 from gridlens.streaming.judge import trailing
+from gridlens.streaming.runner import arrivals
 
 MODES = ("step", "drift", "random", "both")
 WINDOW = 60
@@ -89,10 +90,11 @@ def attack_stream(readings: DataFrame, modes: Sequence[str] = MODES, seed: int =
 
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         arrived, bump, start, tails = state.get if state.exists else (0, 0, 0, [])
-        rows = pd.concat(list(chunks), ignore_index=True)
-        result, new = attack_device(rows, key[0], arrived, bump, start, np.array(tails, float).reshape(len(modes), -1), modes, seed)
-        state.update(new)
-        yield result
+        for rows in arrivals(chunks):
+            last = np.array(tails, float).reshape(len(modes), -1)
+            result, (arrived, bump, start, tails) = attack_device(rows, key[0], arrived, bump, start, last, modes, seed)
+            yield result
+        state.update((arrived, bump, start, tails))
 
     return readings.select("seq", "node_id", "frequency_hz").groupBy("node_id").applyInPandasWithState(
         update, ATTACKED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
