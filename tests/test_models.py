@@ -79,6 +79,28 @@ def test_forest_learns_reloads_and_reports(spark, labelled, scratch):
     assert a == b
 
 
+def test_trees_learn_from_alike_rows_at_once(spark, labelled):
+    rows = train.with_weights(train.prepare_labels(labelled), "pos_ratio")
+    many = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20))))
+    ranges = train.feature_ranges(many, detect.FOREST_FEATURES)
+    assert all(len(cuts) <= train.MAX_BINS + 1 for cuts in ranges.getSplitsArray())
+    columns = ranges.getOutputCols()
+    few = train.condensed_rows(ranges.transform(many), columns, 2)
+    assert few.count() <= 2 * rows.count()
+    assert few.groupBy("label", *columns).count().where("count <> 2").isEmpty()
+    for label in (0, 1):
+        total = [df.where(F.col("label") == label).agg(F.sum("weight")).first()[0] for df in (many, few)]
+        assert total[1] == pytest.approx(total[0])
+
+
+def test_boosted_trees_judge_raw_features_after_a_reload(labelled, scratch):
+    rows = train.prepare_labels(labelled)
+    model = train.fit_boosted(rows, detect.FOREST_FEATURES, n_estimators=5)
+    model.write().save(f"{scratch}/boosted")
+    report = train.classification_report(PipelineModel.load(f"{scratch}/boosted").transform(rows)).collect()
+    assert {r["class"]: r.f1 for r in report}["Anomaly"] >= 0.9
+
+
 def test_detectors_fall_back_and_gate(spark):
     rows = [(1, 60.0, 60.0), (2, 60.01, 60.0), (3, None, 60.0), (4, 0.0, 0.0)]
     df = spark.createDataFrame(rows, "seq long, x double, ma60 double")
