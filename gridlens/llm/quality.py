@@ -77,12 +77,14 @@ def _after(n: int) -> Column:
 
 def _grams(buckets: int) -> Column:
     """Bucket numbers of all words and all neighbouring pairs (the last word pairs with the text's end)."""
-    return F.transform(F.concat("_hashes", "_pairs"), lambda h: F.pmod(h, F.lit(buckets)).cast("int"))
+    # Every n-gram of the corpus is shuffled once, so its number takes no more bytes than it needs.
+    kind = "smallint" if buckets <= 1 << 15 else "int"
+    return F.transform(F.concat("_hashes", "_pairs"), lambda h: F.pmod(h, F.lit(buckets)).cast(kind))
 
 
 def _ids(trusted: DataFrame) -> DataFrame:
-    """The distinct trusted ids."""
-    return trusted.select("doc_id").where("doc_id is not null").distinct()
+    """The distinct trusted ids, to be joined by a shuffle: they grow with the corpus, so no task holds them all."""
+    return trusted.select("doc_id").where("doc_id is not null").distinct().hint("shuffle_hash")
 
 
 def gram_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
@@ -110,16 +112,25 @@ def gram_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) ->
     return [math.log(t / n) + shift for t, n in zip(target, corpus)]
 
 
+def trusted_scores(docs: DataFrame, trusted: DataFrame, ratios: list[float]) -> DataFrame:
+    """``doc_id`` and ``passed`` of every trusted document: its rounded ratio, null if it fails the base rules.
+
+    Only ids and ratios are shuffled.
+    """
+    # A filter on the base rules would split and hash every text again.
+    passed = F.when(~F.col("base_failed"), F.round("ratio", RATIO_DECIMALS))
+    scores = judge(docs.select("doc_id", "text"), ratios).select("doc_id", passed.alias("passed"))
+    # A semi-join would be moved below the ratios and shuffle whole texts.
+    return scores.join(_ids(trusted), "doc_id")
+
+
 def least_ratio(docs: DataFrame, trusted: DataFrame, ratios: list[float]) -> float:
     """The ratio a document needs: ``MARGIN`` below the low percentile of all trusted documents.
 
     Only trusted documents that pass the base rules count, since short texts
     score unevenly.  Without any there is no limit.
     """
-    known = docs.select("doc_id", "text").join(_ids(trusted), "doc_id", "left_semi")
-    # A filter on the base rules would split and hash every text again.
-    passed = F.when(~F.col("base_failed"), F.round("ratio", RATIO_DECIMALS))
-    low = judge(known, ratios).agg(F.percentile(passed, F.lit(LOW_SHARE))).first()[0]
+    low = trusted_scores(docs, trusted, ratios).agg(F.percentile("passed", F.lit(LOW_SHARE))).first()[0]
     return -math.inf if low is None else low - MARGIN
 
 

@@ -74,3 +74,16 @@ def test_the_limit_comes_from_every_trusted_document(spark):
     scores = sorted(r.ratio for r in quality.judge(docs, ratios).where("not base_failed").collect())
     assert len(scores) == 6000
     assert abs(quality.least_ratio(docs, docs, ratios) + quality.MARGIN - scores[60]) < 1e-3
+
+
+def test_the_limit_shuffles_no_texts(spark, capsys):
+    docs = spark.createDataFrame([(1, "one"), (2, None)], "doc_id long, text string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As with ids too many to broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        quality.trusted_scores(docs, docs, [0.0] * 4).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
