@@ -52,7 +52,7 @@ class WordCounter:
         if not text:
             return 0
         total, rest = 0, []
-        for word, n in Counter(m.group() for m in _WORD.finditer(" " + text.replace(_MARK, " "))).items():
+        for word, n in Counter(_WORD.findall(" " + text.replace(_MARK, " "))).items():
             if word in self.whole:
                 total += n
             elif word in self.merged:
